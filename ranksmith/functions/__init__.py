@@ -10,6 +10,7 @@ from ranksmith.functions.text import (
     lenient_int,
     literal_regex,
     quote_line,
+    split_literal,
     split_pieces,
     strict_int,
     strict_long,
@@ -23,6 +24,7 @@ __all__ = [
     "lenient_int",
     "literal_regex",
     "quote_line",
+    "split_literal",
     "split_pieces",
     "strict_int",
     "strict_long",

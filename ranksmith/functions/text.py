@@ -28,26 +28,39 @@ def literal_regex(sep: str) -> str:
     return "\\Q" + sep.replace("\\E", "\\E\\\\E\\Q") + "\\E"
 
 
-def split_pieces(col: Column, sep_regex: str) -> Column:
+def split_pieces(col: Column, sep_regex: str, literal_sep: str | None = None) -> Column:
     """Split ``col`` at every match of ``sep_regex`` like Java's ``String.split``.
 
     Leading and inner empty pieces are kept and trailing empty pieces are
     dropped; an empty string gives one empty piece and a string made only of
     separators gives none.  Spark's own ``split`` keeps trailing empties, so
-    they are cut off here with array functions.
+    when the text ends with a separator they are cut off with array
+    functions; other rows take the plain split.  Pass ``literal_sep`` when
+    the separator is a fixed string, so the end test is a cheap suffix check.
     """
     parts = F.split(col, sep_regex, -1)
+    if literal_sep is not None:
+        ends_with_sep = col.endswith(F.lit(literal_sep))
+    else:
+        ends_with_sep = col.rlike("(?:" + sep_regex + ")\\z")
     first_filled_from_end = F.array_position(
         F.transform(F.reverse(parts), lambda piece: piece != F.lit("")), True
     )
     keep = F.when(first_filled_from_end == 0, F.lit(0)).otherwise(
         F.size(parts) - first_filled_from_end + 1
     )
-    return F.when(col == F.lit(""), F.array(F.lit(""))).otherwise(
-        F.slice(parts, F.lit(1), keep)
+    return (
+        F.when(col == F.lit(""), F.array(F.lit("")))
+        .when(~ends_with_sep, parts)
+        .otherwise(F.slice(parts, F.lit(1), keep))
     )
 
 
+def split_literal(col: Column, sep: str) -> Column:
+    """``split_pieces`` at a fixed separator string."""
+    return split_pieces(col, literal_regex(sep), sep)
+
+
 def strict_int(col: Column) -> Column:
     """Signed ASCII digits that fit a 32-bit int, else null."""
     return F.when(col.rlike(INT_PATTERN), col.try_cast("int"))

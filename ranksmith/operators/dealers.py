@@ -14,8 +14,11 @@ from ranksmith.operators.ordering import rank_in_group, top_n
 
 POSITION_FIELDS = ["email", "volume", "qty_in", "qty_out", "net_in", "range"]
 ONE_DAY = "1d"
-# Ranking order: volume descending, ties to the earlier line.
-RANK_ORDER = [F.col("volume").desc(), F.col("line_id").asc()]
+
+
+def rank_order() -> list[Column]:
+    """Ranking order: volume descending, ties to the earlier line."""
+    return [F.col("volume").desc(), F.col("line_id").asc()]
 
 
 def filter_range(positions: DataFrame, label: str = ONE_DAY) -> DataFrame:
@@ -54,7 +57,7 @@ def top_dealers(positions: DataFrame, asset_type: str, n: int = 10, label: str =
     Dealers are not merged, so one dealer may hold several ranks.
     """
     rows = filter_range(positions, label).where(F.col("asset_type") == F.lit(asset_type))
-    ranked = top_n(rows.select("line_id", *POSITION_FIELDS), RANK_ORDER, n)
+    ranked = top_n(rows.select("line_id", *POSITION_FIELDS), rank_order(), n)
     return ranked.select("rank", *POSITION_FIELDS, "line_id")
 
 
@@ -71,7 +74,7 @@ def leaderboards(positions: DataFrame, n: int = 10, label: str = ONE_DAY) -> Dat
     Steps 2 and 3 run on at most ``n`` rows per type.
     """
     ranked = rank_in_group(
-        filter_range(positions, label), ["asset_type"], RANK_ORDER, n
+        filter_range(positions, label), ["asset_type"], rank_order(), n
     )
     by_type = Window.partitionBy("asset_type")
     leader_email = F.max(F.when(F.col("rank") == 1, F.col("email"))).over(by_type)

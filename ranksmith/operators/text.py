@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ranksmith.functions.text import literal_regex, split_pieces, tokenize
+from ranksmith.functions.text import split_literal, tokenize
 from ranksmith.operators.ordering import with_row_index
 
 # Vocabularies up to this many terms are broadcast when joined to term counts;
@@ -90,13 +90,13 @@ def split_fields(lines: DataFrame, value_col: str = "value", sep: str = " ", kee
     """
     return lines.select(
         *keep,
-        F.posexplode(split_pieces(F.col(value_col), literal_regex(sep))).alias("pos", "piece"),
+        F.posexplode(split_literal(F.col(value_col), sep)).alias("pos", "piece"),
     ).withColumn("pos", F.col("pos").cast("int"))
 
 
 def piece_count(col, sep: str = " "):
     """Number of pieces of ``col`` split at ``sep`` (same rule as ``split_fields``)."""
-    return F.size(split_pieces(col, literal_regex(sep)))
+    return F.size(split_literal(col, sep))
 
 
 def total_word_count(docs: DataFrame, text_col: str = "text", sep: str = " ") -> DataFrame:

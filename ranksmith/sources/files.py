@@ -244,15 +244,15 @@ def records_from_text(
     that do not convert to the column type are null.  ``keep`` columns and the
     record position ``record_no`` are carried along.
     """
-    from ranksmith.functions.text import literal_regex, split_pieces
+    from ranksmith.functions.text import split_literal
 
     records = df.select(
         *keep,
-        F.posexplode(split_pieces(F.col(text_col), literal_regex(record_sep))).alias(
+        F.posexplode(split_literal(F.col(text_col), record_sep)).alias(
             "record_no", "_record"
         ),
     )
-    fields = split_pieces(F.col("_record"), literal_regex(field_sep))
+    fields = split_literal(F.col("_record"), field_sep)
     return records.select(
         *keep,
         "record_no",
