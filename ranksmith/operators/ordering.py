@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,12 +106,13 @@ def top_n(df: DataFrame, order_by: Sequence[str | Column], n: int, rank_col: str
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Checkpoint ``df``, count it, and mark it for broadcast only if small.
+    """Count ``df`` and mark it for broadcast only if it has at most ``max_rows`` rows.
 
-    Returns the (checkpointed) frame and whether it was marked.  Beyond the
-    bound the frame is returned as is and the planner shuffles instead.
+    The frame is persisted by the counting job so it is computed once.
+    Returns the frame and whether it was marked; beyond the bound it is
+    returned unmarked and the planner shuffles instead.
     """
-    fixed = materialize(df)
-    if fixed.count() <= max_rows:
-        return F.broadcast(fixed), True
-    return fixed, False
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if kept.count() <= max_rows:
+        return F.broadcast(kept), True
+    return kept, False

@@ -111,7 +111,7 @@ SELECT line_id, source_file, line FROM dealer_lines ORDER BY line_id LIMIT 1
 
 def positions(spark: SparkSession, tables_dir: str):
     """Parsed positions of ``dealer_lines`` (a ``Parsed`` with rows and rejects)."""
-    return parse_positions(load_table(spark, tables_dir, "dealer_lines"))
+    return parse_positions(load_table(spark, tables_dir, "dealer_lines", spread_rows=True))
 
 
 def read_positions(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:

@@ -127,7 +127,7 @@ FROM x
 
 def parsed_ratings(spark: SparkSession, tables_dir: str, keep_line: bool = False) -> Parsed:
     """Parsed ``rating_lines`` with its quarantine."""
-    return parse_ratings(load_table(spark, tables_dir, "rating_lines"), keep_line=keep_line)
+    return parse_ratings(load_table(spark, tables_dir, "rating_lines", spread_rows=True), keep_line=keep_line)
 
 
 def ratings(spark: SparkSession, tables_dir: str, keep_line: bool = False) -> DataFrame:

@@ -56,7 +56,7 @@ FROM p
 
 def docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``text_docs`` table."""
-    return load_table(spark, tables_dir, "text_docs")
+    return load_table(spark, tables_dir, "text_docs", spread_rows=True)
 
 
 def tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,11 +137,14 @@ class TopicJob:
         vocab.write.parquet(self.vocab_path)
         self.vocab = spark.read.parquet(self.vocab_path)
         self.vectorizer = models.vocabulary_vectorizer(self.vocab)
-        # Training documents with at least one vocabulary term.
-        with_terms = ops.count_vectors(ops.term_frequencies(toks), self.vocab, self.vocab_size, toks).where(
-            F.size("indices") > 0
-        )
-        train = toks.join(with_terms.select("doc_id"), "doc_id", "left_semi")
+        # Training documents with at least one vocabulary term.  Without a
+        # cap every token is in the vocabulary, so a non-empty token list is
+        # enough; with a cap the documents are matched against the terms.
+        if min_count <= 1 and max_size is None:
+            train = toks.where(F.size("tokens") > 0)
+        else:
+            with_terms = ops.term_frequencies(toks).join(self.vocab.select("term"), "term").select("doc_id")
+            train = toks.join(with_terms, "doc_id", "left_semi")
         self.corpus = self.vectorizer.transform(train).select("doc_id", "features").persist()
         self.model = models.fit_lda(self.corpus, **lda_settings)
         self.tables_dir = tables_dir
