@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ranksmith.operators.ordering import rank_in_group, top_n
+from ranksmith.operators.relational import union_all
 
 POSITION_FIELDS = ["email", "volume", "qty_in", "qty_out", "net_in", "range"]
 ONE_DAY = "1d"
@@ -123,7 +124,7 @@ def dealer_advice(positions: DataFrame, user: str, n: int = 10, label: str = ONE
         *POSITION_FIELDS,
         "line_id",
     )
-    return leaders.select(*ADVICE_COLUMNS).unionByName(mine.select(*ADVICE_COLUMNS))
+    return union_all(leaders.select(*ADVICE_COLUMNS), mine.select(*ADVICE_COLUMNS))
 
 
 def volume_quantiles(

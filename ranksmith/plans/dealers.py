@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ranksmith.operators import dealers
+from ranksmith.operators import dealers, relational
 from ranksmith.session import load_table, scratch_path
 from ranksmith.sources.positions import POSITION_COLUMNS, parse_positions
 
@@ -188,4 +188,4 @@ def volume_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw line with the lowest ``line_id`` (a bounded top-1, no full sort)."""
-    return load_table(spark, tables_dir, "dealer_lines").orderBy("line_id").limit(1)
+    return relational.first_row(load_table(spark, tables_dir, "dealer_lines"), "line_id")

@@ -94,3 +94,14 @@ def test_file_lines_to_table_reads_each_file_once(spark, scratch):
     ]
     again = words.file_lines_to_table(spark, src, out, out + "-ck")
     assert again.count() == 4
+
+
+def test_relational_helpers(spark):
+    from ranksmith.operators import relational
+
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "k int, v string")
+    b = spark.createDataFrame([("y", 2)], "v string, k int")
+    assert sorted(tuple(r) for r in relational.union_all(a, b).collect()) == [(1, "x"), (1, "x"), (2, "y")]
+    assert relational.first_row(relational.union_all(a, b), "k").first().k == 1
+    assert relational.first_row(a.where("k > 5"), "k").count() == 0
+    assert relational.global_max(a.where("k > 5"), "v").first().max_value is None
