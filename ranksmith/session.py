@@ -8,6 +8,7 @@ back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured for this session.
 
     Looks at ``spark.checkpoint.dir`` first and then at a directory set with
-    ``SparkContext.setCheckpointDir``.  Raises if neither is set, because
-    checkpoints and side outputs must live on storage shared by the cluster.
+    ``SparkContext.setCheckpointDir``.  On a cluster it raises if neither is
+    set, because checkpoints and side outputs must live on storage shared by
+    all executors; only a ``local[...]`` session gets a fresh folder here.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -29,6 +31,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if sc.master.startswith("local"):
+        # Local mode runs every task in this one process, so a fresh folder
+        # on this machine is shared by all of them.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="ranksmith-checkpoints-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "No checkpoint directory: set spark.checkpoint.dir (or call "
         "SparkContext.setCheckpointDir) to a folder shared by the cluster"
