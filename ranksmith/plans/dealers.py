@@ -189,3 +189,17 @@ def volume_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def first_line(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw line with the lowest ``line_id`` (a bounded top-1, no full sort)."""
     return relational.first_row(load_table(spark, tables_dir, "dealer_lines"), "line_id")
+
+# DuckDB: every position as a JSON object.
+POSITIONS_JSON_SQL = f"""
+WITH positions AS ({POSITIONS_SQL})
+SELECT line_id, json_object('email', email, 'volume', volume, 'in', qty_in, 'out', qty_out, 'net_in', net_in, 'range', "range")::VARCHAR AS json
+FROM positions
+"""
+
+# DuckDB: leaderboard rows with their positions as JSON objects.
+LEADERBOARDS_JSON_SQL = f"""
+SELECT asset_type, email, rank,
+       json_object('email', email, 'volume', volume, 'in', qty_in, 'out', qty_out, 'net_in', net_in, 'range', "range")::VARCHAR AS json
+FROM ({LEADERBOARDS_SQL})
+"""

@@ -44,6 +44,33 @@ c AS (SELECT term, count(*) AS total FROM (SELECT unnest(tokens) AS term FROM t)
 SELECT term, CAST(row_number() OVER (ORDER BY total DESC, term COLLATE "C") - 1 AS INTEGER) AS idx, total FROM c
 """
 
+# DuckDB: the distinct tokens of each document in code-point order.
+DISTINCT_TERMS_SQL = f"""
+SELECT doc_id, list_sort(list_distinct(list_transform(tokens, lambda t: t COLLATE "C"))) AS terms FROM ({TOKENS_SQL})
+"""
+
+def _count_vectors_sql(corpus: str) -> str:
+    return f"""
+WITH v AS ({VOCABULARY_SQL}),
+d AS (SELECT doc_id FROM text_docs WHERE corpus = '{corpus}'),
+tf AS (
+  SELECT doc_id, term, CAST(count(*) AS DOUBLE) AS tf
+  FROM (SELECT doc_id, unnest(tokens) AS term FROM ({TOKENS_SQL}) JOIN d USING (doc_id))
+  GROUP BY doc_id, term
+),
+e AS (SELECT doc_id, list(idx ORDER BY idx) AS indices, list(tf ORDER BY idx) AS "values" FROM tf JOIN v USING (term) GROUP BY doc_id)
+SELECT d.doc_id, CAST((SELECT count(*) FROM v) AS INTEGER) AS size,
+       coalesce(e.indices, CAST([] AS INTEGER[])) AS indices, coalesce(e."values", CAST([] AS DOUBLE[])) AS "values"
+FROM d LEFT JOIN e USING (doc_id)
+"""
+
+
+# DuckDB: count vectors of the training documents over the vocabulary.
+DOCUMENT_TERM_MATRIX_SQL = _count_vectors_sql("main")
+
+# DuckDB: count vectors of the unseen documents over the training vocabulary.
+VECTORIZE_UNSEEN_SQL = _count_vectors_sql("unseen")
+
 # DuckDB: total space-separated pieces over all lines of all texts.
 TOTAL_WORD_COUNT_SQL = r"""
 WITH lines AS (SELECT unnest(string_split(text, chr(10))) AS line FROM text_docs WHERE text IS NOT NULL),

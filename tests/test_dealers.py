@@ -170,6 +170,8 @@ def test_read_position_files(spark, scratch):
         (plans.filter_user, plans.FILTER_USER_SQL),
         (plans.dealer_keys, plans.DEALER_KEY_SQL),
         (plans.first_line, plans.FIRST_ROW_SQL),
+        (plans.positions_json, plans.POSITIONS_JSON_SQL),
+        (plans.leaderboards_json, plans.LEADERBOARDS_JSON_SQL),
     ],
 )
 def test_matches_duckdb(spark, sf001, duck, job, sql):

@@ -78,6 +78,7 @@ def test_approx_sketches(spark):
     [
         (plans.tokens, plans.TOKENS_SQL),
         (plans.term_frequencies, plans.TERM_FREQUENCIES_SQL),
+        (plans.distinct_terms, plans.DISTINCT_TERMS_SQL),
         (plans.total_words, plans.TOTAL_WORD_COUNT_SQL),
     ],
 )
@@ -85,6 +86,17 @@ def test_matches_duckdb(spark, sf001, duck, job, sql):
     assert spark_rows(job(spark, sf001)) == duck_rows(duck, sql)
 
 
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (plans.document_term_matrix, plans.DOCUMENT_TERM_MATRIX_SQL),
+        (plans.vectorize_unseen, plans.VECTORIZE_UNSEEN_SQL),
+    ],
+)
+def test_count_vectors_match_duckdb(spark, sf001, duck, job, sql):
+    assert spark_rows(job(spark, sf001)) == duck_rows(duck, sql)
+
+
 def test_vocabulary_matches_duckdb(spark, sf001, duck):
     vocab, _ = ops.vocabulary(plans.corpus_tokens(spark, sf001))
     assert spark_rows(vocab) == duck_rows(duck, plans.VOCABULARY_SQL)
