@@ -36,6 +36,11 @@ WHERE len(f) = 4
   AND regexp_full_match(f[4], '[+-]?[0-9]+') AND TRY_CAST(f[4] AS BIGINT) IS NOT NULL
 """
 
+# DuckDB: the raw ratings lines.
+RATING_LINES_SQL = """
+SELECT line_id, line FROM rating_lines
+"""
+
 # DuckDB: parsed ratings without the line text.
 READ_RATINGS_SQL = f"""
 SELECT line_id, user_id, item_id, rating, rated_at FROM ({RATINGS_SQL})
