@@ -114,17 +114,16 @@ def positions(spark: SparkSession, tables_dir: str):
     return parse_positions(load_table(spark, tables_dir, "dealer_lines", spread_rows=True))
 
 
-def read_positions(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Typed positions; rejected lines are written to ``quarantine`` if given."""
-    parsed = positions(spark, tables_dir)
-    if quarantine:
-        parsed.write_rejects(quarantine)
+def read_positions(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Typed positions, parsed once into ``output`` (``outcome=parsed`` and the
+    quarantine ``outcome=rejected``, with line_id and reason)."""
+    parsed = positions(spark, tables_dir).write_split(output or scratch_path(spark, "positions"))
     return parsed.rows.select(*POSITION_COLUMNS)
 
 
 def read_positions_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """``read_positions`` writing its quarantine to a fresh scratch folder."""
-    return read_positions(spark, tables_dir, scratch_path(spark, "position-rejects"))
+    """``read_positions`` writing to a fresh scratch folder."""
+    return read_positions(spark, tables_dir)
 
 
 def leaderboards(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -137,9 +136,16 @@ def user_positions_by_type(spark: SparkSession, tables_dir: str, user: str = DEF
     return dealers.user_positions_by_type(positions(spark, tables_dir).rows, user)
 
 
-def dealer_advice(spark: SparkSession, tables_dir: str, user: str = DEFAULT_USER, n: int = 10) -> DataFrame:
-    """Leaderboards plus the user's own positions, parsed once from the lines."""
-    return dealers.dealer_advice(positions(spark, tables_dir).rows, user, n)
+def dealer_advice(
+    spark: SparkSession, tables_dir: str, user: str = DEFAULT_USER, n: int = 10, output: str | None = None
+) -> DataFrame:
+    """Leaderboards plus the user's own positions.
+
+    The lines are parsed once into ``output`` (rows and quarantine); both
+    sections read the written positions.
+    """
+    parsed = positions(spark, tables_dir).write_split(output or scratch_path(spark, "positions"))
+    return dealers.dealer_advice(parsed.rows, user, n)
 
 
 def top_dealers(spark: SparkSession, tables_dir: str, asset_type: str = DEFAULT_TYPE, n: int = 10) -> DataFrame:

@@ -140,11 +140,10 @@ def ratings(spark: SparkSession, tables_dir: str, keep_line: bool = False) -> Da
     return parsed_ratings(spark, tables_dir, keep_line).rows
 
 
-def read_ratings(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
-    """Valid ratings; the quarantine (line_id, line, reason) goes to ``quarantine``."""
-    parsed = parsed_ratings(spark, tables_dir)
-    target = quarantine or scratch_path(spark, "rating-rejects")
-    parsed.write_rejects(target)
+def read_ratings(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Valid ratings, parsed once into ``output`` together with the quarantine
+    (``outcome=rejected``: line_id, line, reason)."""
+    parsed = parsed_ratings(spark, tables_dir).write_split(output or scratch_path(spark, "ratings"))
     return parsed.rows.select(*RATING_COLUMNS)
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_OUTCOME = "outcome"
+
 
 @dataclass(frozen=True)
 class Parsed:
@@ -18,6 +20,9 @@ class Parsed:
 
     rows: DataFrame
     rejects: DataFrame
+    labelled: DataFrame | None = field(default=None, compare=False)
+    row_cols: tuple[str, ...] = ()
+    reject_cols: tuple[str, ...] = ()
 
     def counts(self) -> DataFrame:
         """One row per outcome (``parsed`` or the reject reason) with its count."""
@@ -32,11 +37,41 @@ class Parsed:
         """Write the quarantine as Parquet to ``path``."""
         self.rejects.write.mode(mode).parquet(path)
 
+    def write_split(self, path: str) -> Parsed:
+        """Parse once: write rows and rejects to ``path`` in one pass, read them back.
+
+        The folder gets ``outcome=parsed`` (the typed rows) and
+        ``outcome=rejected`` (raw columns and reason).  The returned
+        ``Parsed`` reads from the written table, so later steps neither parse
+        the input again nor depend on its lineage.
+        """
+        if self.labelled is None:
+            raise ValueError("write_split needs the labelled frame")
+        reason = F.col("_reason")
+        ok = reason.isNull()
+        columns = [
+            *[F.when(ok, F.col(c)).alias(c) for c in self.row_cols if c not in self.reject_cols],
+            *[
+                (F.col(c) if c in self.row_cols else F.when(~ok, F.col(c))).alias(c)
+                for c in self.reject_cols
+            ],
+            reason.alias("reason"),
+            F.when(ok, F.lit("parsed")).otherwise(F.lit("rejected")).alias(_OUTCOME),
+        ]
+        self.labelled.select(*columns).write.partitionBy(_OUTCOME).parquet(path)
+        spark = self.labelled.sparkSession
+        table = spark.read.parquet(path)
+        rows = table.where(F.col(_OUTCOME) == F.lit("parsed")).select(*self.row_cols)
+        rejects = table.where(F.col(_OUTCOME) == F.lit("rejected")).select(*self.reject_cols, "reason")
+        return Parsed(rows, rejects)
+
 
 def split_labelled(labelled: DataFrame, reason_col: str, row_cols: list[str], reject_cols: list[str]) -> Parsed:
     """Split a frame carrying a null-or-reason column into a ``Parsed``."""
-    rows = labelled.where(F.col(reason_col).isNull()).select(*row_cols)
-    rejects = labelled.where(F.col(reason_col).isNotNull()).select(
-        *reject_cols, F.col(reason_col).alias("reason")
+    if reason_col != "_reason":
+        labelled = labelled.withColumnRenamed(reason_col, "_reason")
+    rows = labelled.where(F.col("_reason").isNull()).select(*row_cols)
+    rejects = labelled.where(F.col("_reason").isNotNull()).select(
+        *reject_cols, F.col("_reason").alias("reason")
     )
-    return Parsed(rows, rejects)
+    return Parsed(rows, rejects, labelled, tuple(row_cols), tuple(reject_cols))

@@ -192,3 +192,16 @@ def test_plans_prune_and_limit(spark, sf001):
     for df in (board, top, plans.dealer_advice(spark, sf001)):
         text = _plan(df)
         assert "PythonUDF" not in text and "BatchEvalPython" not in text and "ArrowEvalPython" not in text
+
+
+def test_write_split_parses_once_into_one_table(spark, scratch):
+    import os
+
+    rows = [_pos("t", "a@x", 5), ("t", "too::few"), _pos("t", "b@x", "n/a"), _pos("u", "c@x", 7)]
+    parsed = parse_positions(_lines(spark, rows))
+    folder = scratch("split")
+    written = parsed.write_split(folder)
+    assert sorted(n for n in os.listdir(folder) if not n.startswith(".")) == ["_SUCCESS", "outcome=parsed", "outcome=rejected"]
+    assert spark_rows(written.rows) == spark_rows(parsed.rows)
+    assert spark_rows(written.rejects) == spark_rows(parsed.rejects)
+    assert {r.reason for r in written.rejects.collect()} == {"too few fields", "bad volume"}
