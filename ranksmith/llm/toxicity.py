@@ -7,7 +7,8 @@ did not see the document, so a later model learns how far to trust them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -145,18 +146,30 @@ def training_sample(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
     return docs.select("doc_id", "text").join(known, "doc_id").select("doc_id", word_set("text").alias("words"), *CATEGORIES)
 
 
-def fit_chain(sample: DataFrame) -> Chain | None:
-    """Fit the chain on the bounded ``sample``; None if its documents are all toxic or all not."""
-    rows = sample.orderBy("doc_id").toPandas()
-    if rows["toxic"].nunique() < 2:
+def _fitted(rows: pa.Table) -> Chain | None:
+    """The chain for the sample's documents; None if they are all toxic or all not."""
+    rows = rows.sort_by("doc_id").combine_chunks()
+    labels = np.column_stack([rows[name].to_numpy() for name in CATEGORIES]).astype(float)
+    if len(np.unique(labels[:, -1])) < 2:
         return None
-    sizes = rows["words"].map(len).to_numpy()
-    words = np.concatenate(rows["words"].to_list()).view(np.uint64)
+    sizes = rows["words"].combine_chunks().value_lengths().to_numpy()
+    words = rows["words"].combine_chunks().flatten().to_numpy().view(np.uint64)
     vocabulary, column, documents = np.unique(words, return_inverse=True, return_counts=True)
     used = (documents >= WORD_DOCUMENTS) & (documents <= max(WORD_DOCUMENTS, WORD_SHARE * len(rows)))
     own = used[column]
     sets = WordSets(np.repeat(np.arange(len(rows)), sizes)[own], (np.cumsum(used) - 1)[column[own]], len(rows))
-    return Chain(vocabulary[used], sets, rows[list(CATEGORIES)].to_numpy(float))
+    return Chain(vocabulary[used], sets, labels)
+
+
+def fit_chain(sample: DataFrame) -> Chain | None:
+    """Fit the chain in one task, which the bounded ``sample`` fits, and fetch the model."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        chain = _fitted(pa.Table.from_batches(held)) if held else None
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(chain)], pa.binary())], ["model"])
+
+    return pickle.loads(sample.repartition(1).mapInArrow(fit, "model binary").first()["model"])
 
 
 def toxicity_scores(chain: Chain | None) -> Callable[[str], Column]:
