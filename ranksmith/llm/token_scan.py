@@ -48,7 +48,7 @@ def document_token_counts(blocks: DataFrame, end_id: int, id_bytes: int = 2) ->
     with nth null.
     """
     found = separator_places(blocks, end_id, id_bytes).withColumns(
-        {"run": F.expr(f"block div {RUN}"), "last_end": F.element_at("ends", -1), "stop": F.col("first") + F.col("n_ids")}
+        {"run": F.expr(f"block div {RUN}"), "last_end": F.try_element_at("ends", F.lit(-1)), "stop": F.col("first") + F.col("n_ids")}
     )
     before = Window.unboundedPreceding, -1
     in_run = Window.partitionBy("file", "run").orderBy("block").rowsBetween(*before)
@@ -65,7 +65,7 @@ def document_token_counts(blocks: DataFrame, end_id: int, id_bytes: int = 2) ->
         "previous", F.coalesce("in_run", "carried", F.lit(-1))
     )
     finished = carried.select("file", "block", "previous", "ends", F.posexplode("ends").alias("nth", "end")).withColumn(
-        "start", F.when(F.col("nth") == 0, F.col("previous")).otherwise(F.expr("ends[nth - 1]")) + 1
+        "start", F.when(F.col("nth") == 0, F.col("previous")).otherwise(F.get("ends", F.col("nth") - 1)) + 1
     )
     rest = carried.where("stop = file_stop and n_ids > 0 and file_stop > coalesce(file_end, -1) + 1")
     columns = "file", "block", "nth", "start", "n_tokens"

@@ -169,7 +169,8 @@ def fit_chain(sample: DataFrame) -> Chain | None:
         chain = _fitted(pa.Table.from_batches(held)) if held else None
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(chain)], pa.binary())], ["model"])
 
-    return pickle.loads(sample.repartition(1).mapInArrow(fit, "model binary").first()["model"])
+    fitted = sample.repartition(1).mapInArrow(fit, "model binary").first()
+    return pickle.loads(fitted["model"]) if fitted else None
 
 
 def toxicity_scores(chain: Chain | None) -> Callable[[str], Column]:
