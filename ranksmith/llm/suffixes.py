@@ -14,7 +14,6 @@ running sums, so naming them takes no further sort of the shorter names.
 
 from __future__ import annotations
 
-import gc
 import hashlib
 from collections.abc import Iterator
 
@@ -69,15 +68,6 @@ def _by_document(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias(name))
 
 
-def _released(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df``, then let Spark delete the shuffle files that only it needed."""
-    out = written(df, name)
-    del df
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-    return out
-
-
 def cover_suffixes(docs: DataFrame, copy_bytes: int) -> DataFrame:
     """Suffixes at the places of the difference cover, named by their first bytes."""
     name_bytes = copy_bytes - PERIOD + 1
@@ -197,12 +187,11 @@ def remove_copies(docs: DataFrame, copy_bytes: int = COPY_BYTES, id_col: str = "
     doc_id, n_bytes, n_removed, n_spans (runs of removed bytes), kept (binary) and
     kept_sha256; other columns are ignored.
     """
-    spark = docs.sparkSession
     plain = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     named = _compared(cover_suffixes(plain.where("doc_id is not null"), copy_bytes)).where("repeats")
-    places = _released(spark, _by_document(named, "places"), "copied-places")
+    places = written(_by_document(named, "places"), "copied-places")
     # Each text moves once, to meet its suspect places.
-    suspects = _released(spark, plain.join(places, "doc_id", "left"), "suspect-texts")
+    suspects = written(plain.join(places, "doc_id", "left"), "suspect-texts")
     clear = suspects.where("places is null").select(
         "doc_id",
         F.octet_length("text").cast("bigint").alias("n_bytes"),
@@ -212,7 +201,7 @@ def remove_copies(docs: DataFrame, copy_bytes: int = COPY_BYTES, id_col: str = "
         F.sha2("text", 256).alias("kept_sha256"),
     )
     suspects = suspects.where("places is not null")
-    around = _released(spark, _compared(_strings(suspects, copy_bytes, surroundings=True)), "copied-surroundings")
+    around = written(_compared(_strings(suspects, copy_bytes, surroundings=True)), "copied-surroundings")
     found = _by_document(around.where("repeats"), "found")
     # What repeats with all its surroundings is done.  Elsewhere single strings decide; of equal
     # surroundings one is enough to compare with, and only where something is undecided.
@@ -220,7 +209,7 @@ def remove_copies(docs: DataFrame, copy_bytes: int = COPY_BYTES, id_col: str = "
     asked = around.where("repeats and speaks").join(undecided.select("anchor").distinct(), "anchor", "left_semi")
     undecided = _by_document(undecided.unionByName(asked.select(*undecided.columns)), "places")
     marked = suspects.drop("places").join(found.join(undecided, "doc_id", "full"), "doc_id", "left")
-    suspects = _released(spark, marked, "suspect-texts")
+    suspects = written(marked, "suspect-texts")
     single = _compared(_strings(suspects.where("places is not null"), copy_bytes, surroundings=False))
     return clear.unionByName(_cut(suspects.join(_by_document(single.where("repeats"), "singles"), "doc_id", "left")))
 
