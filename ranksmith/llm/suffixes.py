@@ -32,12 +32,13 @@ COPY_BYTES = 400
 PERIOD = 307
 COVER = (0, 1, 3, 44, 56, 61, 67, 75, 82, 91, 95, 124, 160, 178, 200, 210, 237, 262)
 
-_NAMES = "name bigint, second_name bigint, known boolean, doc_id bigint, start bigint, stop bigint, anchor bigint"
+#: The copies through one suffix are told apart in runs of so many starts.
+RUN = 77
 
+_NAMES = "name bigint, second_name bigint, known boolean, doc_id bigint, place bigint, anchor bigint"
 
-def _named(
-    names: np.ndarray, second: np.ndarray, docs: np.ndarray, start: np.ndarray, stop: np.ndarray, anchor: np.ndarray
-) -> pa.RecordBatch:
+
+def _named(names: np.ndarray, second: np.ndarray, docs: np.ndarray, place: np.ndarray, anchor: np.ndarray) -> pa.RecordBatch:
     """Rows that ask for equal names elsewhere.
 
     Names that repeat within the batch are known to repeat.  Only one row of each
@@ -49,15 +50,15 @@ def _named(
     later, known = np.zeros(len(names), bool), np.zeros(len(names), bool)
     later[order[1:][same]] = True
     known[order[1:][same]] = known[order[:-1][same]] = True
-    own = mixed(docs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + start.astype(np.uint64))
-    columns = np.where(later, own, names).view(np.int64), second.view(np.int64), known, docs, start, stop, anchor.view(np.int64)
+    own = mixed(docs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + place.astype(np.uint64))
+    columns = np.where(later, own, names).view(np.int64), second.view(np.int64), known, docs, place, anchor.view(np.int64)
     return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], [part.split()[0] for part in _NAMES.split(", ")])
 
 
 def _compared(rows: DataFrame) -> DataFrame:
     """Add ``repeats`` (another row has the same name) and ``speaks`` (first of its name)."""
     same = Window.partitionBy("name", "second_name")
-    place = F.struct("doc_id", "start", "anchor")
+    place = F.struct("doc_id", "place")
     return rows.withColumns(
         {"repeats": F.col("known") | (F.count("*").over(same) > 1), "speaks": F.min(place).over(same) == place}
     )
@@ -65,7 +66,7 @@ def _compared(rows: DataFrame) -> DataFrame:
 
 def _by_document(rows: DataFrame, name: str) -> DataFrame:
     """The places of the rows, gathered for each document."""
-    return rows.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias(name))
+    return rows.groupBy("doc_id").agg(F.collect_set("place").alias(name))
 
 
 def cover_suffixes(docs: DataFrame, copy_bytes: int) -> DataFrame:
@@ -90,7 +91,7 @@ def cover_suffixes(docs: DataFrame, copy_bytes: int) -> DataFrame:
                 names.append(windows.at(here, name_bytes))
             start = np.concatenate([np.empty(0, np.int64), *starts])
             name = np.concatenate(names)
-            yield _named(name, np.zeros_like(name), np.repeat(ids, counts), start, start, np.zeros_like(name))
+            yield _named(name, np.zeros_like(name), np.repeat(ids, counts), start, np.zeros_like(name))
 
     return docs.mapInArrow(sample, _NAMES)
 
@@ -108,20 +109,19 @@ def _marked(size: int, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     return np.cumsum(change[:-1]) > 0
 
 
-def _spans(column: pa.Array, row: int) -> tuple[np.ndarray, np.ndarray]:
-    """Starts and stops of a row's array of structs; null has none."""
-    if not column[row].is_valid:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    values = column[row].values
-    return values.field(0).to_numpy(zero_copy_only=False), values.field(1).to_numpy(zero_copy_only=False)
+def _places(column: pa.Array, row: int) -> np.ndarray:
+    """A row's array of places, in order; null has none."""
+    return np.sort(column[row].values.to_numpy()) if column[row].is_valid else np.empty(0, np.int64)
 
 
-def _strings(suspects: DataFrame, copy_bytes: int, surroundings: bool) -> DataFrame:
-    """Strings at the suspect places of each text, by name.
+def _strings(suspects: DataFrame, copy_bytes: int, kind: str) -> DataFrame:
+    """Strings of each text that its ``places`` point at, by name.
 
-    ``surroundings``: for each place, all bytes that a copy through it can reach,
-    with the place in them, and the name of the suffix there as ``anchor``.
-    Otherwise every string of ``copy_bytes`` that lies in one of the spans.
+    "around": all bytes that a copy through a suspect suffix can reach.  The name
+    tells where in them the suffix is, and ``anchor`` is the name of the suffix.
+    "core": the copies through a suffix start in one of four runs of places; the
+    bytes that all copies of a run share, at the start of the run.
+    "single": every string of ``copy_bytes`` that starts in a run.
     """
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,30 +132,33 @@ def _strings(suspects: DataFrame, copy_bytes: int, surroundings: bool) -> DataFr
             parts: list[tuple[np.ndarray, ...]] = []
             held = 0
             for row in range(batch.num_rows):
-                text = data[offsets[row] : offsets[row + 1]]
-                places, ends = _spans(batch.column(2), row)
+                text, place = data[offsets[row] : offsets[row + 1]], _places(batch.column(2), row)
                 first, second = Windows(first_values[text]), Windows(second_values[text])
-                if surroundings:
-                    places = np.unique(places)
-                    start = np.maximum(places - PERIOD + 1, 0)
-                    stop = np.minimum(places + copy_bytes, len(text))
-                    anchor, turn = first.at(places, copy_bytes - PERIOD + 1), mixed((places - start).astype(np.uint64))
+                last = len(text) - copy_bytes  # where the last string starts
+                anchor, turn = np.uint64(0), np.uint64(0)
+                if kind == "around":
+                    start, stop = np.maximum(place - PERIOD + 1, 0), np.minimum(place + copy_bytes, len(text))
+                    anchor, turn = first.at(place, copy_bytes - PERIOD + 1), mixed((place - start).astype(np.uint64))
+                elif kind == "core":
+                    place = np.unique(place[:, None] - PERIOD + 1 + RUN * np.arange(-(-PERIOD // RUN)))
+                    place = place[(place + RUN > 0) & (place <= last)]
+                    start, stop = place + RUN - 1, place + copy_bytes
                 else:
-                    start = np.flatnonzero(_marked(len(text) - copy_bytes + 1, places, ends - copy_bytes + 1))
-                    stop, anchor, turn = start + copy_bytes, np.zeros(len(start), np.uint64), np.uint64(0)
+                    place = np.flatnonzero(_marked(last + 1, place, place + RUN))
+                    start, stop = place, place + copy_bytes
                 names = first.at(start, stop - start) ^ turn, second.at(start, stop - start) ^ turn
-                parts.append((*names, np.full(len(start), ids[row]), start, stop, anchor))
-                held += len(start)
+                parts.append((*names, np.full(len(place), ids[row]), place, np.broadcast_to(anchor, place.shape)))
+                held += len(place)
                 if held > 1 << 20:
                     yield _named(*map(np.concatenate, zip(*parts, strict=True)))
                     parts, held = [], 0
             if held:
                 yield _named(*map(np.concatenate, zip(*parts, strict=True)))
 
-    return suspects.select("doc_id", "text", "places").mapInArrow(strings, _NAMES)
+    return suspects.select("doc_id", "text", "places").where("places is not null").mapInArrow(strings, _NAMES)
 
 
-def _cut(suspects: DataFrame) -> DataFrame:
+def _cut(suspects: DataFrame, copy_bytes: int) -> DataFrame:
     """What is left of each suspect document without its copied bytes."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,8 +167,9 @@ def _cut(suspects: DataFrame) -> DataFrame:
             rows = []
             for row in range(batch.num_rows):
                 text = data[offsets[row] : offsets[row + 1]]
-                spans = [np.concatenate(pair) for pair in zip(_spans(batch.column(2), row), _spans(batch.column(3), row), strict=True)]
-                copied = _marked(len(text), *spans)
+                around, single = _places(batch.column(2), row), _places(batch.column(3), row)
+                starts = np.concatenate([around - PERIOD + 1, single])
+                copied = _marked(len(text), starts, np.concatenate([around, single]) + copy_bytes)
                 kept = text[~copied].tobytes()
                 rows.append((len(text), len(text) - len(kept), len(_ranges(copied)[0]), kept, hashlib.sha256(kept).hexdigest()))
             kinds = pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string()
@@ -201,17 +205,18 @@ def remove_copies(docs: DataFrame, copy_bytes: int = COPY_BYTES, id_col: str = "
         F.sha2("text", 256).alias("kept_sha256"),
     )
     suspects = suspects.where("places is not null")
-    around = written(_compared(_strings(suspects, copy_bytes, surroundings=True)), "copied-surroundings")
-    found = _by_document(around.where("repeats"), "found")
+    around = written(_compared(_strings(suspects, copy_bytes, "around")), "copied-surroundings")
     # What repeats with all its surroundings is done.  Elsewhere single strings decide; of equal
     # surroundings one is enough to compare with, and only where something is undecided.
     undecided = around.where("not repeats")
     asked = around.where("repeats and speaks").join(undecided.select("anchor").distinct(), "anchor", "left_semi")
-    undecided = _by_document(undecided.unionByName(asked.select(*undecided.columns)), "places")
-    marked = suspects.drop("places").join(found.join(undecided, "doc_id", "full"), "doc_id", "left")
-    suspects = written(marked, "suspect-texts")
-    single = _compared(_strings(suspects.where("places is not null"), copy_bytes, surroundings=False))
-    return clear.unionByName(_cut(suspects.join(_by_document(single.where("repeats"), "singles"), "doc_id", "left")))
+    undecided = _by_document(undecided.unionByName(asked), "places")
+    found = _by_document(around.where("repeats"), "found").join(undecided, "doc_id", "full")
+    suspects = written(suspects.drop("places").join(found, "doc_id", "left"), "suspect-texts")
+    cores = _compared(_strings(suspects, copy_bytes, "core")).where("repeats")
+    suspects = written(suspects.drop("places").join(_by_document(cores, "places"), "doc_id", "left"), "suspect-texts")
+    single = written(_by_document(_compared(_strings(suspects, copy_bytes, "single")).where("repeats"), "singles"), "copied-strings")
+    return clear.unionByName(_cut(suspects.join(single, "doc_id", "left"), copy_bytes))
 
 
 def documents_without_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
