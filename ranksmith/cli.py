@@ -3,15 +3,21 @@
     spark-submit ranksmith/cli.py dealer_leaderboards /data/tables /data/out/board --param n=20
 
 Parameters are passed as ``name=value`` and converted to int or float when
-they look like numbers.  The session comes from ``spark-submit`` (master,
+they look like numbers, unless the job declares the parameter as text.  The session comes from ``spark-submit`` (master,
 executors, ``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
+import os
+import sys
 from collections.abc import Callable
 
+if __name__ == "__main__":  # run as a file, with the package beside it
+    sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ranksmith.plans import dealers, lines, points, ratings, recommender, records, sheets, text
@@ -42,7 +48,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def _value(text: str):
+def _value(text: str, kind: str):
+    """``text`` as a number if it looks like one, unless the parameter is declared as text."""
+    if kind.startswith("str"):
+        return text
     for cast in (int, float):
         try:
             return cast(text)
@@ -66,7 +75,9 @@ def main(argv: list[str] | None = None) -> None:
         .config("spark.ui.enabled", "true" if args.ui else "false")
         .getOrCreate()
     )
-    result = JOBS[args.job](spark, args.tables_dir, **{k: _value(v) for k, v in params.items()})
+    job = JOBS[args.job]
+    kinds = {name: str(one.annotation) for name, one in inspect.signature(job).parameters.items()}
+    result = job(spark, args.tables_dir, **{k: _value(v, kinds.get(k, "")) for k, v in params.items()})
     result.write.mode(args.mode).parquet(args.output)
 
 

@@ -72,8 +72,9 @@ def strict_long(col: Column) -> Column:
 
 
 def decimal_number(col: Column) -> Column:
-    """A finite decimal number (optional exponent) as double, else null."""
-    return F.when(col.rlike(DECIMAL_PATTERN), col.try_cast("double"))
+    """A decimal number (optional exponent) as double; null if it is none or too large for a finite one."""
+    value = F.when(col.rlike(DECIMAL_PATTERN), col.try_cast("double"))
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def trim_space(col: Column) -> Column:

@@ -132,7 +132,7 @@ FROM x
 
 def parsed_ratings(spark: SparkSession, tables_dir: str, keep_line: bool = False) -> Parsed:
     """Parsed ``rating_lines`` with its quarantine."""
-    return parse_ratings(load_table(spark, tables_dir, "rating_lines", spread_rows=True), keep_line=keep_line)
+    return parse_ratings(load_table(spark, tables_dir, "rating_lines"), keep_line=keep_line)
 
 
 def ratings(spark: SparkSession, tables_dir: str, keep_line: bool = False) -> DataFrame:
@@ -142,8 +142,11 @@ def ratings(spark: SparkSession, tables_dir: str, keep_line: bool = False) -> Da
 
 def read_ratings(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Valid ratings, parsed once into ``output`` together with the quarantine
-    (``outcome=rejected``: line_id, line, reason)."""
-    parsed = parsed_ratings(spark, tables_dir).write_split(output or scratch_path(spark, "ratings"))
+    (``outcome=rejected``: line_id, line, reason).  The number of lines of each
+    outcome goes to ``<output>-counts``."""
+    path = output or scratch_path(spark, "ratings")
+    parsed = parsed_ratings(spark, tables_dir).write_split(path)
+    parsed.counts().write.parquet(f"{path}-counts")
     return parsed.rows.select(*RATING_COLUMNS)
 
 

@@ -83,7 +83,7 @@ FROM p
 
 def docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``text_docs`` table."""
-    return load_table(spark, tables_dir, "text_docs", spread_rows=True)
+    return load_table(spark, tables_dir, "text_docs")
 
 
 def tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -190,9 +190,11 @@ class TopicJob:
         return models.topic_mixtures(model or self.model, self.unseen())
 
 
-def lda_train(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Topic mixtures of the training documents under a 3-topic EM LDA."""
-    return TopicJob(spark, tables_dir).mixtures()
+def lda_train(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Topic mixtures of the training documents under a 3-topic EM LDA, which is saved with its vocabulary."""
+    job = TopicJob(spark, tables_dir)
+    models.save_lda(job.model, job.vocab, folder or scratch_path(spark, "lda-model"))
+    return job.mixtures()
 
 
 def lda_topics(spark: SparkSession, tables_dir: str) -> DataFrame:

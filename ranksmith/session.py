@@ -47,15 +47,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ranksmith-work/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str, spread_rows: bool = False) -> DataFrame:
-    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``.
-
-    With ``spread_rows`` the rows are spread over the cluster when the files
-    give fewer splits than there are cores (see ``spread``); use it before
-    CPU-heavy per-row work such as parsing or tokenising.
-    """
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if spread_rows else df
+def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read table ``name`` stored as ``<tables_dir>/<name>.parquet``; session settings decide its splits."""
+    return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:

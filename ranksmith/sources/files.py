@@ -20,7 +20,7 @@ from ranksmith.operators.ordering import broadcast_if_small
 # Marker the CSV reader puts in place of a quoted empty value.  Spark's reader
 # turns ``""`` into null when the null marker is the empty field, so a
 # distinct marker is read and mapped back to ''.
-EMPTY_MARK = "\u0000"
+EMPTY_MARK = "\ue000empty\ue000"
 # Upper bound on the number of (file, block) rows broadcast when numbering lines.
 MAX_BROADCAST_BLOCKS = 2_000_000
 
@@ -77,6 +77,7 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = Fal
     """Write ``df`` as delimited text: RFC 4180 quoting, text kept exactly."""
     (
         df.write.mode(mode)
+        .option("lineSep", "\n")
         .option("sep", sep)
         .option("header", header)
         .option("quote", '"')
@@ -105,6 +106,7 @@ def read_delimited(
     """
     reader = (
         spark.read.option("sep", sep)
+        .option("lineSep", "\n")
         .option("header", header)
         .option("quote", '"')
         .option("escape", '"')

@@ -22,6 +22,7 @@ MAX_TIMESTAMP_SECONDS = 9_223_372_036_854
 def parse_ratings(lines: DataFrame, sep_regex: str = FIELD_SEPARATOR, keep_line: bool = False) -> Parsed:
     """Parse ``(line_id, line)`` rows into typed ratings plus a quarantine.
 
+    Seconds that no timestamp can hold leave ``rated_at`` null.
     Ratings outside 1..5 are kept; repeated lines and re-rated pairs are
     kept as separate observations.  ``keep_line`` adds the original text as
     ``line`` (needed to export splits).
@@ -32,19 +33,19 @@ def parse_ratings(lines: DataFrame, sep_regex: str = FIELD_SEPARATOR, keep_line:
     item = strict_int(F.get(pieces, 1))
     rating = decimal_number(F.get(pieces, 2))
     seconds = strict_long(F.get(pieces, 3))
-    seconds_ok = seconds.between(-MAX_TIMESTAMP_SECONDS, MAX_TIMESTAMP_SECONDS)
+    has_timestamp = seconds.between(-MAX_TIMESTAMP_SECONDS, MAX_TIMESTAMP_SECONDS)
     labelled = split.select(
         "line_id",
         "line",
         user.alias("user_id"),
         item.alias("item_id"),
         rating.alias("rating"),
-        F.when(seconds_ok, F.timestamp_seconds(seconds)).alias("rated_at"),
+        F.when(has_timestamp, F.timestamp_seconds(seconds)).alias("rated_at"),
         F.when(F.coalesce(F.size(pieces), F.lit(0)) != 4, F.lit("wrong field count"))
         .when(user.isNull(), F.lit("bad user"))
         .when(item.isNull(), F.lit("bad item"))
         .when(rating.isNull(), F.lit("bad rating"))
-        .when(~F.coalesce(seconds_ok, F.lit(False)), F.lit("bad timestamp"))
+        .when(seconds.isNull(), F.lit("bad timestamp"))
         .alias("_reason"),
     )
     row_cols = RATING_COLUMNS + (["line"] if keep_line else [])
