@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +35,8 @@ COVER = (0, 1, 3, 44, 56, 61, 67, 75, 82, 91, 95, 124, 160, 178, 200, 210, 237,
 
 #: The copies through one suffix are told apart in runs of so many starts.
 RUN = 77
+#: Single strings are compared in so many rounds.
+TURNS = 4
 
 _NAMES = "name bigint, second_name bigint, known boolean, doc_id bigint, place bigint, anchor bigint"
 
@@ -114,7 +117,7 @@ def _places(column: pa.Array, row: int) -> np.ndarray:
     return np.sort(column[row].values.to_numpy()) if column[row].is_valid else np.empty(0, np.int64)
 
 
-def _strings(suspects: DataFrame, copy_bytes: int, kind: str) -> DataFrame:
+def _strings(suspects: DataFrame, copy_bytes: int, kind: str, turn: int = 0, turns: int = 1) -> DataFrame:
     """Strings of each text that its ``places`` point at, by name.
 
     "around": all bytes that a copy through a suspect suffix can reach.  The name
@@ -122,6 +125,8 @@ def _strings(suspects: DataFrame, copy_bytes: int, kind: str) -> DataFrame:
     "core": the copies through a suffix start in one of four runs of places; the
     bytes that all copies of a run share, at the start of the run.
     "single": every string of ``copy_bytes`` that starts in a run.
+
+    Only names that are ``turn`` modulo ``turns`` are given.
     """
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -135,10 +140,10 @@ def _strings(suspects: DataFrame, copy_bytes: int, kind: str) -> DataFrame:
                 text, place = data[offsets[row] : offsets[row + 1]], _places(batch.column(2), row)
                 first, second = Windows(first_values[text]), Windows(second_values[text])
                 last = len(text) - copy_bytes  # where the last string starts
-                anchor, turn = np.uint64(0), np.uint64(0)
+                anchor, inside = np.uint64(0), np.uint64(0)
                 if kind == "around":
                     start, stop = np.maximum(place - PERIOD + 1, 0), np.minimum(place + copy_bytes, len(text))
-                    anchor, turn = first.at(place, copy_bytes - PERIOD + 1), mixed((place - start).astype(np.uint64))
+                    anchor, inside = first.at(place, copy_bytes - PERIOD + 1), mixed((place - start).astype(np.uint64))
                 elif kind == "core":
                     place = np.unique(place[:, None] - PERIOD + 1 + RUN * np.arange(-(-PERIOD // RUN)))
                     place = place[(place + RUN > 0) & (place <= last)]
@@ -146,9 +151,13 @@ def _strings(suspects: DataFrame, copy_bytes: int, kind: str) -> DataFrame:
                 else:
                     place = np.flatnonzero(_marked(last + 1, place, place + RUN))
                     start, stop = place, place + copy_bytes
-                names = first.at(start, stop - start) ^ turn, second.at(start, stop - start) ^ turn
-                parts.append((*names, np.full(len(place), ids[row]), place, np.broadcast_to(anchor, place.shape)))
-                held += len(place)
+                names = first.at(start, stop - start) ^ inside
+                columns = names, second.at(start, stop - start) ^ inside, np.full(len(place), ids[row]), place, np.broadcast_to(anchor, place.shape)
+                if turns > 1:
+                    now = names % np.uint64(turns) == turn
+                    columns = tuple(column[now] for column in columns)
+                parts.append(columns)
+                held += len(columns[0])
                 if held > 1 << 20:
                     yield _named(*map(np.concatenate, zip(*parts, strict=True)))
                     parts, held = [], 0
@@ -215,7 +224,12 @@ def remove_copies(docs: DataFrame, copy_bytes: int = COPY_BYTES, id_col: str = "
     suspects = written(suspects.drop("places").join(found, "doc_id", "left"), "suspect-texts")
     cores = _compared(_strings(suspects, copy_bytes, "core")).where("repeats")
     suspects = written(suspects.drop("places").join(_by_document(cores, "places"), "doc_id", "left"), "suspect-texts")
-    single = written(_by_document(_compared(_strings(suspects, copy_bytes, "single")).where("repeats"), "singles"), "copied-strings")
+    # Single strings are the most rows by far; taking them in turns bounds what is on disk at a time.
+    turns = [
+        written(_by_document(_compared(_strings(suspects, copy_bytes, "single", turn, TURNS)).where("repeats"), "part"), "copied-strings")
+        for turn in range(TURNS)
+    ]
+    single = reduce(DataFrame.unionByName, turns).groupBy("doc_id").agg(F.flatten(F.collect_list("part")).alias("singles"))
     return clear.unionByName(_cut(suspects.join(single, "doc_id", "left"), copy_bytes))
 
 
