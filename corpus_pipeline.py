@@ -30,10 +30,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates; documents without an id stay."""
-    groups = simhash.near_duplicates(docs)
-    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """The document with the smallest id of each group of near duplicates; documents without an id stay.
+
+    If that id repeats within the group, one of its rows stays.  Texts that
+    share an id but are no near duplicates are documents of their own.
+    """
+    groups = written(simhash.near_groups(docs).where("doc_id is not null"), "near-duplicates")
+    repeated = written(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    dropped = groups.where("doc_id != component_id").select("doc_id")
+    once = docs.join(dropped.unionByName(repeated).distinct(), "doc_id", "left_anti").select(*docs.columns)
+    # The id does not tell the group of these rows; the fingerprint of their text does.
+    rows = docs.join(repeated, "doc_id", "left_semi").select(
+        "doc_id", "text", F.xxhash64("text").alias("content"), F.struct(*docs.columns).alias("document")
+    )
+    prints = simhash.fingerprints(rows.select(F.col("content").alias("doc_id"), "text")).distinct()
+    first = groups.where("doc_id = component_id").select("doc_id", "fingerprint", "component").distinct()
+    kept = (
+        rows.join(prints.withColumnRenamed("doc_id", "content"), "content").join(first, ["doc_id", "fingerprint"])
+        .groupBy("doc_id", "component").agg(F.min_by("document", "content").alias("document"))
+    )
+    return once.unionByName(kept.select("document.*"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -156,6 +156,24 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     )
 
 
+def near_groups(
+    docs: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_bits: int = MAX_BITS,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """One row for each document: doc_id, fingerprint, component (a fingerprint that names the group) and component_id."""
+    plain = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
+    prints = written(fingerprints(plain, shingle_words), "fingerprints")
+    groups = connected_components(near_links(prints, max_bits))
+    grouped = prints.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
+        "doc_id", "fingerprint", F.coalesce("component", "fingerprint").alias("component")
+    )
+    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return grouped.join(smallest, "component").select("doc_id", "fingerprint", "component", "component_id")
+
+
 def near_duplicates(
     docs: DataFrame,
     shingle_words: int = SHINGLE_WORDS,
@@ -171,14 +189,7 @@ def near_duplicates(
     id that a document reaches over links; it is null if all ids there are.
     Repeated rows stay; other columns are ignored.
     """
-    plain = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    prints = written(fingerprints(plain, shingle_words), "fingerprints")
-    groups = connected_components(near_links(prints, max_bits))
-    grouped = prints.join(groups, F.col("fingerprint") == F.col("node"), "left").select(
-        "doc_id", "fingerprint", F.coalesce("component", "fingerprint").alias("component")
-    )
-    smallest = grouped.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(smallest, "component").select(
+    return near_groups(docs, shingle_words, max_bits, id_col, text_col).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
 

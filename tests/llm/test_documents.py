@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ranksmith.llm import decontaminate, line_windows, quality, simhash, suffixes, toxicity
 from ranksmith.llm.components import connected_components
 
@@ -96,6 +97,18 @@ def test_near_duplicates(docs, texts, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_one_document_of_each_near_group_stays(spark, texts, no_docs):
+    a, b, c = texts[6][1], texts[7][1], texts[8][1]
+    assert (fingerprint(a) ^ fingerprint(b)).bit_count() > 4
+    rows = [(3, a), (3, a), (3, a.replace(" ", "  ")), (4, a), (5, a), (5, b), (5, b), (6, b), (8, c), (None, a), (None, a)]
+    table = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id bigint, text string, component string")
+    found = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    assert found.columns == table.columns
+    kept = Counter((r["doc_id"], r["text"].replace("  ", " ")) for r in found.collect())
+    assert kept == Counter([(3, a), (5, b), (8, c), (None, a), (None, a)])
+    assert corpus_pipeline.drop_near_duplicates(spark, no_docs, "").count() == 0
+
+
 @pytest.mark.parametrize("top", [0, 3])
 def test_trie_join_finds_all_chains(top):
     rng = np.random.default_rng(3)
