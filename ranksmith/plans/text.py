@@ -158,24 +158,19 @@ class TopicJob:
         self.spark = spark
         toks = corpus_tokens(spark, tables_dir)
         vocab, self.vocab_size = ops.vocabulary(toks, min_count, max_size)
-        # The vocabulary is reused by the vectoriser, the topic table and the
+        # The vocabulary is reused by the vectors, the topic table and the
         # save; write it once and read it back.
         self.vocab_path = scratch_path(spark, "vocabulary")
         vocab.write.parquet(self.vocab_path)
         self.vocab = spark.read.parquet(self.vocab_path)
-        self.vectorizer = models.vocabulary_vectorizer(self.vocab)
-        # Training documents with at least one vocabulary term.  Without a
-        # cap every token is in the vocabulary, so a non-empty token list is
-        # enough; with a cap the documents are matched against the terms.
-        if min_count <= 1 and max_size is None:
-            train = toks.where(F.size("tokens") > 0)
-        else:
-            with_terms = ops.term_frequencies(toks).join(self.vocab.select("term"), "term").select("doc_id")
-            train = toks.join(with_terms, "doc_id", "left_semi")
-        self.corpus = self.vectorizer.transform(train).select("doc_id", "features").persist()
+        # Training documents with at least one vocabulary term.
+        self.corpus = models.sparse_features(self.counts(toks).where(F.size("indices") > 0))
         self.model = models.fit_lda(self.corpus, **lda_settings)
         self.tables_dir = tables_dir
 
+    def counts(self, toks: DataFrame) -> DataFrame:
+        return ops.count_vectors(ops.term_frequencies(toks), self.vocab, self.vocab_size, toks)
+
     def mixtures(self) -> DataFrame:
         return models.topic_mixtures(self.model, self.corpus)
 
@@ -183,8 +178,7 @@ class TopicJob:
         return models.topic_weights(model or self.model, vocab if vocab is not None else self.vocab)
 
     def unseen(self) -> DataFrame:
-        unseen = corpus_tokens(self.spark, self.tables_dir, UNSEEN)
-        return self.vectorizer.transform(unseen).select("doc_id", "features")
+        return models.sparse_features(self.counts(corpus_tokens(self.spark, self.tables_dir, UNSEEN)))
 
     def infer(self, model=None) -> DataFrame:
         return models.topic_mixtures(model or self.model, self.unseen())

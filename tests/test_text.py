@@ -117,7 +117,7 @@ def _planted_corpus(spark):
 def test_lda_planted_topics_mixtures_and_save_load(spark, scratch):
     toks = ops.tokenize_documents(_planted_corpus(spark))
     vocab, n = ops.vocabulary(toks)
-    corpus = models.vocabulary_vectorizer(vocab).transform(toks).select("doc_id", "features")
+    corpus = models.sparse_features(ops.count_vectors(ops.term_frequencies(toks), vocab, n, toks))
     model = models.fit_lda(corpus, k=2, max_iter=30, seed=0)
     mix = {r.doc_id: r.topics for r in models.topic_mixtures(model, corpus).collect()}
     assert all(abs(sum(t) - 1.0) < 1e-6 and min(t) >= 0 for t in mix.values())
@@ -134,10 +134,31 @@ def test_lda_planted_topics_mixtures_and_save_load(spark, scratch):
     loaded, loaded_vocab = models.load_lda(spark, folder)
     assert spark_rows(models.topic_weights(loaded, loaded_vocab)) == spark_rows(weights)
     empty = spark.createDataFrame([(99, [])], "doc_id bigint, tokens array<string>")
-    inferred = models.topic_mixtures(loaded, models.vocabulary_vectorizer(vocab).transform(empty)).first()
+    unknown = models.sparse_features(ops.count_vectors(ops.term_frequencies(empty), vocab, n, empty))
+    inferred = models.topic_mixtures(loaded, unknown).first()
     assert inferred.topics == pytest.approx([0.5, 0.5])
 
 
+def test_topic_job_vectors_without_collecting_the_vocabulary(spark, sf001, monkeypatch):
+    kind = type(spark.range(0))
+    collect, sizes = kind.collect, [0]
+
+    def counted(df):
+        rows = collect(df)
+        sizes.append(len(rows))
+        return rows
+
+    monkeypatch.setattr(kind, "collect", counted)
+    job = plans.TopicJob(spark, sf001, max_iter=1)
+    unseen = job.unseen()
+    monkeypatch.undo()
+    assert max(sizes) < 100 < job.vocab_size
+    for vectors, counts in ((job.corpus, plans.document_term_matrix(spark, sf001)), (unseen, plans.vectorize_unseen(spark, sf001))):
+        found = {r.doc_id: (r.features.size, r.features.indices.tolist(), r.features.values.tolist()) for r in vectors.collect()}
+        kept = counts if vectors is unseen else counts.where("size(indices) > 0")
+        assert found == {r["doc_id"]: (r["size"], r["indices"], r["values"]) for r in kept.collect()}
+
+
 def test_word2vec_word_set_and_synonyms(spark, scratch):
     texts = ["a b c d e f"] * 6 + ["x y z"] * 4 + ["q"]
     toks = ops.tokenize_documents(_docs(spark, texts))
