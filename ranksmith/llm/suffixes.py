@@ -2,14 +2,15 @@
 
 Sorting every suffix of a corpus is out of reach, and only the first 400 bytes
 of each matter.  As in difference-cover suffix sorting, only suffixes at chosen
-places modulo 307 are named and sorted first.  Any two places have a common
+places modulo 307 are named first.  Any two places have a common
 distance of less than 307 to two chosen ones, so a string of 400 bytes that
 occurs twice always shows as two chosen suffixes with the same first 94 bytes.
-The suffixes near such a pair are then sorted among themselves by their first
-400 bytes, and neighbours with the same prefix are copies.
+The strings of 400 bytes near such a pair are then named as well, and those with
+equal names are copies.
 
-Names are fingerprints instead of ranks.  Those of longer strings follow from
-running sums, so naming them takes no further sort of the shorter names.
+Names are fingerprints instead of ranks, and equal ones are found by grouping:
+no suffix is sorted, as only equality matters and not order.  Fingerprints of
+longer strings follow from running sums.
 """
 
 from __future__ import annotations
