@@ -20,7 +20,7 @@ if __name__ == "__main__":  # run as a file, with the package beside it
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ranksmith.plans import dealers, lines, points, ratings, recommender, records, sheets, text
+from ranksmith.plans import dealers, evaluation, lines, points, ratings, recommender, records, sheets, text
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "read_positions": dealers.read_positions,
@@ -37,6 +37,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "holdout_split_files": ratings.holdout_files,
     "als_score_unrated": recommender.score_unrated_saved,
     "recommend_items_all_users": recommender.top_items_all_users,
+    "nightly_recommendations": recommender.nightly_recommendations,
+    "recommender_cross_validation": evaluation.cross_validation,
+    "recommender_model_selection": evaluation.model_selection,
     "recommender_offline_run": recommender.offline_run,
     "corpus_vocabulary": text.corpus_vocabulary,
     "document_term_matrix": text.document_term_matrix,

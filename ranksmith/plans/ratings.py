@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ranksmith.operators import ratings as ops
 from ranksmith.session import load_table, scratch_path
+from ranksmith.sources.files import read_numbered_lines
 from ranksmith.sources.parsed import Parsed
 from ranksmith.sources.ratings import RATING_COLUMNS, parse_ratings
 
@@ -130,9 +131,10 @@ FROM x
 """
 
 
-def parsed_ratings(spark: SparkSession, tables_dir: str, keep_line: bool = False) -> Parsed:
-    """Parsed ``rating_lines`` with its quarantine."""
-    return parse_ratings(load_table(spark, tables_dir, "rating_lines"), keep_line=keep_line)
+def parsed_ratings(spark: SparkSession, tables_dir: str, keep_line: bool = False, ratings_file: str | None = None) -> Parsed:
+    """Parsed ``rating_lines`` with its quarantine; or a ratings file, or folder of them, in place of the table."""
+    lines = load_table(spark, tables_dir, "rating_lines") if ratings_file is None else read_numbered_lines(spark, ratings_file)
+    return parse_ratings(lines, keep_line=keep_line)
 
 
 def ratings(spark: SparkSession, tables_dir: str, keep_line: bool = False) -> DataFrame:

@@ -65,6 +65,16 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     return df
 
 
+def saved(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
+    """Write ``df`` once, to ``path`` or a fresh folder named after ``name``, and read it back.
+
+    For results that several later steps read, and for those that a job leaves behind.
+    """
+    target = path or scratch_path(df.sparkSession, name)
+    df.write.parquet(target)
+    return df.sparkSession.read.schema(df.schema).parquet(target)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder.
 

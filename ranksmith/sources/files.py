@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -51,8 +51,6 @@ def read_text_lines(
     blocks = raw.groupBy("file_path", "block_start").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first")
     )
-    from pyspark.sql import Window
-
     earlier = (
         Window.partitionBy("file_path")
         .orderBy("block_start")
@@ -73,6 +71,24 @@ def read_text_lines(
     )
 
 
+def read_numbered_lines(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
+    """Lines of a file, or of all files below a folder, as ``line_id, source_file, line``.
+
+    ``line_id`` orders lines by the path of their file and then by their place
+    in it: the file's ordinal times 2**40 plus the 0-based line number.
+    """
+    lines = read_text_lines(spark, path, glob)
+    # One row per file, numbered by path; broadcast after a count shows it is small.
+    names = lines.select("file_path").distinct()
+    names = names.select("file_path", (F.row_number().over(Window.orderBy("file_path")) - 1).cast("bigint").alias("_file_no"))
+    names, _ = broadcast_if_small(names, MAX_BROADCAST_BLOCKS)
+    return lines.join(names, "file_path").select(
+        (F.col("_file_no") * F.lit(1 << 40) + F.col("line_no")).alias("line_id"),
+        F.col("file_name").alias("source_file"),
+        F.col("value").alias("line"),
+    )
+
+
 def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = False, mode: str = "errorifexists") -> None:
     """Write ``df`` as delimited text: RFC 4180 quoting, text kept exactly."""
     (

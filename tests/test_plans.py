@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import pytest
 
+from ranksmith.operators import pairs
 from ranksmith.plans import dealers, lines, ratings, sheets, text
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -36,10 +37,18 @@ def test_no_python_in_plan(spark, sf001, job):
     assert not any(node in plan for node in PYTHON_NODES)
 
 
-def test_unrated_pairs_never_shuffle_the_grid(spark, sf001):
-    plan = _executed(ratings.unrated(spark, sf001))
-    assert "BroadcastNestedLoopJoin" in plan
-    assert "LeftAnti" in plan and "BroadcastHashJoin" in plan
+@pytest.mark.parametrize("items_per_block,broadcast", [(4096, "10m"), (50, "-1")])
+def test_unrated_pairs_never_shuffle_the_grid(spark, sf001, monkeypatch, items_per_block, broadcast):
+    monkeypatch.setattr(pairs, "ITEMS_PER_BLOCK", items_per_block)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    try:
+        plan = _executed(ratings.unrated(spark, sf001)).split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    # The topmost Generate unfolds the items: nothing is exchanged from there on.
+    assert "Exchange" not in plan[: plan.index("Generate explode(items")]
 
 
 def test_top10_is_a_bounded_top_k(spark, sf001):
