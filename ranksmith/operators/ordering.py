@@ -73,6 +73,29 @@ def with_row_index(
     return indexed, total
 
 
+def with_earlier_counts(df: DataFrame, order_by: Sequence[str | Column], conditions: dict[str, Column]) -> DataFrame:
+    """For each condition, add the number of earlier rows in ``order_by`` order that meet it.
+
+    Rows are sorted once, in ranges that are counted apart.  ``order_by`` must be a
+    total order.  The result keeps the ranges and their order.
+    """
+    n = _buckets(df, None)
+    marked = df.select("*", *[condition.cast("int").alias(f"_rs_{name}") for name, condition in conditions.items()])
+    ordered = marked.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
+    ordered = materialize(ordered.withColumn(_BUCKET, F.spark_partition_id()).withColumn(_MID, F.monotonically_increasing_id()))
+    sums = ordered.groupBy(_BUCKET).agg(*[F.sum(f"_rs_{name}").alias(name) for name in conditions])
+    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per range, as above.
+    starts = sums.select(_BUCKET, *[F.coalesce(F.sum(name).over(before), F.lit(0)).alias(f"_rs_start_{name}") for name in conditions])
+    in_range = Window.partitionBy(_BUCKET).orderBy(_MID).rowsBetween(Window.unboundedPreceding, -1)
+    counted = ordered.repartitionByRange(n, _BUCKET).select(
+        *df.columns, _BUCKET, *[F.coalesce(F.sum(f"_rs_{name}").over(in_range), F.lit(0)).alias(f"_rs_{name}") for name in conditions]
+    )
+    return counted.join(F.broadcast(starts), _BUCKET).select(
+        *df.columns, *[(F.col(f"_rs_start_{name}") + F.col(f"_rs_{name}")).alias(name) for name in conditions]
+    )
+
+
 def rank_in_group(
     df: DataFrame,
     partition_by: Sequence[str],

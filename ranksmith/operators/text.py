@@ -46,12 +46,17 @@ def vocabulary(tokens: DataFrame, min_count: int = 1, max_size: int | None = Non
     ``max_size`` positions are kept.  Counting is a partial aggregate, so
     frequent terms are summed per map task before the shuffle.
     """
-    totals = (
-        tokens.select(F.explode("tokens").alias("term"))
-        .groupBy("term")
-        .agg(F.count(F.lit(1)).alias("total"))
-        .where(F.col("total") >= F.lit(min_count))
-    )
+    totals = tokens.select(F.explode("tokens").alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("total"))
+    return _numbered(totals, min_count, max_size)
+
+
+def vocabulary_of_counts(tf: DataFrame, min_count: int = 1, max_size: int | None = None) -> tuple[DataFrame, int]:
+    """The same from ``term_frequencies``, so that texts are tokenised only once."""
+    return _numbered(tf.groupBy("term").agg(F.sum("tf").cast("bigint").alias("total")), min_count, max_size)
+
+
+def _numbered(totals: DataFrame, min_count: int, max_size: int | None) -> tuple[DataFrame, int]:
+    totals = totals.where(F.col("total") >= F.lit(min_count))
     indexed, n = with_row_index(totals, [F.col("total").desc(), F.col("term").asc()], "idx")
     vocab = indexed.select("term", F.col("idx").cast("int").alias("idx"), "total")
     if max_size is not None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ranksmith.operators import ratings as ops
 from ranksmith.session import load_table, scratch_path
-from ranksmith.sources.files import read_numbered_lines
+from ranksmith.sources.files import read_numbered_lines, write_pieces
 from ranksmith.sources.parsed import Parsed
 from ranksmith.sources.ratings import RATING_COLUMNS, parse_ratings
 
@@ -221,9 +221,9 @@ def holdout_files(spark: SparkSession, tables_dir: str, output: str | None = Non
     return rows
 
 
-def rating_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw ``rating_lines`` table (to be consumed with ``files.iterate_rows``)."""
-    return load_table(spark, tables_dir, "rating_lines")
+def rating_lines(spark: SparkSession, tables_dir: str, output: str | None = None, max_rows: int = 100_000) -> DataFrame:
+    """The raw ``rating_lines``, laid out in ``output`` for a caller that takes them piece by piece (``files.read_pieces``)."""
+    return write_pieces(load_table(spark, tables_dir, "rating_lines"), output or scratch_path(spark, "rating-pieces"), max_rows)
 
 
 def approx_distinct_ids(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:

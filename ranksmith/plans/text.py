@@ -4,12 +4,13 @@ corpus; ``corpus = 'unseen'`` rows are vectorised and scored against it."""
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranksmith.operators import models
 from ranksmith.operators import text as ops
-from ranksmith.session import load_table, scratch_path
+from ranksmith.session import load_table, saved, scratch_path
 
 MAIN = "main"
 UNSEEN = "unseen"
@@ -121,9 +122,9 @@ def document_term_matrix(
 ) -> DataFrame:
     """Sparse count vectors of the training documents over their vocabulary."""
     toks = corpus_tokens(spark, tables_dir)
-    vocab, n = ops.vocabulary(toks, min_count, max_size)
-    vocab.write.parquet(vocab_output or scratch_path(spark, "vocabulary"))
-    return ops.count_vectors(ops.term_frequencies(toks), vocab, n, toks)
+    counts = saved(ops.term_frequencies(toks), "term-counts")
+    vocab, n = ops.vocabulary_of_counts(counts, min_count, max_size)
+    return ops.count_vectors(counts, saved(vocab, "vocabulary", vocab_output), n, toks)
 
 
 def vectorize_unseen(spark: SparkSession, tables_dir: str, min_count: int = 1, max_size: int | None = None) -> DataFrame:
@@ -151,86 +152,66 @@ def frequent_terms(spark: SparkSession, tables_dir: str, share: float = 0.001) -
 # ---------------------------------------------------------------- topics
 
 
-class TopicJob:
-    """Tokens, vocabulary, vectors and an EM LDA fit, shared by the topic queries."""
+def unseen_vectors(spark: SparkSession, tables_dir: str, vocab: DataFrame, size: int) -> DataFrame:
+    toks = corpus_tokens(spark, tables_dir, UNSEEN)
+    return models.sparse_features(ops.count_vectors(ops.term_frequencies(toks), vocab, size, toks))
 
-    def __init__(self, spark: SparkSession, tables_dir: str, min_count: int = 1, max_size: int | None = None, **lda_settings):
-        self.spark = spark
-        toks = corpus_tokens(spark, tables_dir)
-        vocab, self.vocab_size = ops.vocabulary(toks, min_count, max_size)
-        # The vocabulary is reused by the vectors, the topic table and the
-        # save; write it once and read it back.
-        self.vocab_path = scratch_path(spark, "vocabulary")
-        vocab.write.parquet(self.vocab_path)
-        self.vocab = spark.read.parquet(self.vocab_path)
-        # Training documents with at least one vocabulary term.
-        self.corpus = models.sparse_features(self.counts(toks).where(F.size("indices") > 0))
-        self.model = models.fit_lda(self.corpus, **lda_settings)
-        self.tables_dir = tables_dir
 
-    def counts(self, toks: DataFrame) -> DataFrame:
-        return ops.count_vectors(ops.term_frequencies(toks), self.vocab, self.vocab_size, toks)
-
-    def mixtures(self) -> DataFrame:
-        return models.topic_mixtures(self.model, self.corpus)
-
-    def topics(self, model=None, vocab: DataFrame | None = None) -> DataFrame:
-        return models.topic_weights(model or self.model, vocab if vocab is not None else self.vocab)
+def train_topics(
+    spark: SparkSession, tables_dir: str, folder: str | None, min_count: int = 1, max_size: int | None = None, **lda_settings
+) -> tuple[str, DataFrame]:
+    """Fit EM LDA, save it with its vocabulary, and return the folder and the training vectors."""
+    target = folder or scratch_path(spark, "lda-model")
+    toks = corpus_tokens(spark, tables_dir)
+    counts = saved(ops.term_frequencies(toks), "term-counts")
+    vocab, size = ops.vocabulary_of_counts(counts, min_count, max_size)
+    vocab = saved(vocab, "vocabulary")
+    # Training documents with at least one vocabulary term.
+    vectors = ops.count_vectors(counts, vocab, size, toks).where(F.size("indices") > 0)
+    corpus = models.sparse_features(vectors)
+    models.save_lda(models.fit_lda(corpus, **lda_settings), vocab, target)
+    return target, corpus
 
-    def unseen(self) -> DataFrame:
-        return models.sparse_features(self.counts(corpus_tokens(self.spark, self.tables_dir, UNSEEN)))
 
-    def infer(self, model=None) -> DataFrame:
-        return models.topic_mixtures(model or self.model, self.unseen())
+def _infer(spark: SparkSession, tables_dir: str, folder: str) -> DataFrame:
+    model, vocab = models.load_lda(spark, folder)
+    return models.topic_mixtures(model, unseen_vectors(spark, tables_dir, vocab, model.vocabSize()))
 
 
 def lda_train(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Topic mixtures of the training documents under a 3-topic EM LDA, which is saved with its vocabulary."""
-    job = TopicJob(spark, tables_dir)
-    models.save_lda(job.model, job.vocab, folder or scratch_path(spark, "lda-model"))
-    return job.mixtures()
+    target, corpus = train_topics(spark, tables_dir, folder)
+    return models.topic_mixtures(models.load_lda(spark, target)[0], corpus)
 
 
-def lda_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Normalised weight of every term in every topic."""
-    return TopicJob(spark, tables_dir).topics()
+def lda_topics(spark: SparkSession, tables_dir: str, saved_model: str | None = None) -> DataFrame:
+    """Normalised weight of every term in every topic of ``saved_model``, or of a model trained for this."""
+    return models.saved_topic_weights(spark, saved_model or train_topics(spark, tables_dir, None)[0])
 
 
 def lda_save_load(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
-    """Topic weights of the model after saving and loading it with its vocabulary."""
-    job = TopicJob(spark, tables_dir)
-    target = folder or scratch_path(spark, "lda-model")
-    models.save_lda(job.model, job.vocab, target)
-    model, vocab = models.load_lda(spark, target)
-    return job.topics(model, vocab)
+    """Topic weights of a model after saving it with its vocabulary."""
+    return models.saved_topic_weights(spark, train_topics(spark, tables_dir, folder)[0])
 
 
-def lda_infer(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Topic mixtures of the unseen documents."""
-    return TopicJob(spark, tables_dir).infer()
+def lda_infer(spark: SparkSession, tables_dir: str, saved_model: str | None = None) -> DataFrame:
+    """Topic mixtures of the unseen documents under ``saved_model``, or under a model trained for this."""
+    return _infer(spark, tables_dir, saved_model or train_topics(spark, tables_dir, None)[0])
 
 
 def topic_model_run(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """The whole topic job; returns topic weights and unseen-document mixtures."""
-    job = TopicJob(spark, tables_dir)
-    target = folder or scratch_path(spark, "topic-model")
-    models.save_lda(job.model, job.vocab, target)
-    model, vocab = models.load_lda(spark, target)
-    mixtures = job.infer(model)
-    mixtures.write.parquet(f"{target}/unseen-mixtures")
-    topic_rows = job.topics(model, vocab).select(
+    target, _ = train_topics(spark, tables_dir, folder)
+    mixtures = saved(_infer(spark, tables_dir, target), "unseen-mixtures", f"{target}/unseen-mixtures")
+    topic_rows = models.saved_topic_weights(spark, target).select(
         F.lit("topic").alias("kind"),
         F.lit(None).cast("bigint").alias("doc_id"),
         "topic",
         "term",
         "weight",
     )
-    doc_rows = spark.read.parquet(f"{target}/unseen-mixtures").select(
-        F.lit("doc").alias("kind"),
-        "doc_id",
-        F.posexplode("topics").alias("topic", "weight"),
-    ).select("kind", "doc_id", F.col("topic").cast("int").alias("topic"), F.lit(None).cast("string").alias("term"), "weight")
-    return topic_rows.unionByName(doc_rows)
+    doc_rows = mixtures.select(F.lit("doc").alias("kind"), "doc_id", F.posexplode("topics").alias("topic", "weight"))
+    return topic_rows.unionByName(doc_rows.withColumn("term", F.lit(None).cast("string")))
 
 
 # ---------------------------------------------------------------- word vectors
@@ -244,13 +225,10 @@ def word2vec_vectors(spark: SparkSession, tables_dir: str, seed: int = 0, folder
 
 
 def word2vec_synonyms(
-    spark: SparkSession, tables_dir: str, word: str = DEFAULT_SYNONYM_WORD, num: int = 3, seed: int = 0
+    spark: SparkSession, tables_dir: str, word: str = DEFAULT_SYNONYM_WORD, num: int = 3, seed: int = 0, saved_model: str | None = None
 ) -> DataFrame:
-    """Nearest words to ``word`` from a saved and reloaded model."""
-    from pyspark.ml.feature import Word2VecModel
-
-    model = models.fit_word2vec(corpus_tokens(spark, tables_dir), seed=seed)
-    folder = scratch_path(spark, "word2vec")
-    model.write().save(folder)
-    loaded = Word2VecModel.load(folder)
-    return models.synonyms(models.word_vectors(loaded), word, num)
+    """Nearest words to ``word`` in ``saved_model``, or in a model trained and saved for this."""
+    folder = saved_model or scratch_path(spark, "word2vec")
+    if not saved_model:
+        models.fit_word2vec(corpus_tokens(spark, tables_dir), seed=seed).write().save(folder)
+    return models.synonyms(models.word_vectors(Word2VecModel.load(folder)), word, num)

@@ -241,11 +241,30 @@ def iterate_rows(df: DataFrame, prefetch: bool = False) -> Iterator[Row]:
     """Yield the rows of ``df`` one partition at a time.
 
     Only one partition (two with ``prefetch``) is held by the caller at once,
-    unlike ``collect()``.
+    unlike ``collect()``.  Partitions can be of any size; ``read_pieces`` bounds
+    them and can go on after a stop.
     """
     yield from df.toLocalIterator(prefetchPartitions=prefetch)
 
 
+def write_pieces(df: DataFrame, folder: str, max_rows: int = 100_000) -> DataFrame:
+    """Write ``df`` in files of at most ``max_rows`` rows, to be handed over with ``read_pieces``."""
+    df.write.option("maxRecordsPerFile", max_rows).parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def read_pieces(spark: SparkSession, folder: str, after: str | None = None) -> Iterator[tuple[str, list[Row]]]:
+    """Hand over written rows piece by piece, each with its name.
+
+    The caller never holds more than one piece.  To go on after a stop, pass the
+    name of the last piece that was dealt with as ``after``.
+    """
+    table = spark.read.parquet(folder)
+    for name in sorted(table.inputFiles()):
+        if after is None or name > after:
+            yield name, spark.read.schema(table.schema).parquet(name).collect()
+
+
 def records_from_text(
     df: DataFrame,
     text_col: str,

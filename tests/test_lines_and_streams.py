@@ -85,6 +85,29 @@ def test_counts_restart_each_batch_and_survive_a_restart(spark, scratch):
     assert got == expected
 
 
+def test_file_numbers_survive_batches_of_several_files(spark, scratch):
+    texts = ["a\n", "b b\n", "c\n", "d\n", "e\n", "f f\n"]
+    expected = [(0, "a", 1), (1, "b", 2), (2, "c", 1), (3, "d", 1), (4, "e", 1), (5, "f", 2)]
+    src, out = scratch("src"), scratch("out")
+    _stage(src, texts[:4])
+    ck = out + "-ck"
+    words.run_until_batches(spark, src, out, ck, 1)
+    # Two files at once stand for what Spark does after a kill while it plans a batch.
+    words.run_word_count(spark, src, out, ck, max_files_per_trigger=2)
+    more = scratch("more")
+    _stage(more, texts)
+    for name in ("f004.txt", "f005.txt"):
+        os.replace(os.path.join(more, name), os.path.join(src, name))
+    words.run_word_count(spark, src, out, ck)
+    read = lambda: sorted(tuple(r) for r in words.read_counts(spark, out).select("batch_id", "word", "count").collect())
+    assert read() == expected
+
+    # Replaying a batch of two files, as the first one of a run, replaces their counts.
+    both = spark.createDataFrame([("f001.txt", 1, "b b"), ("f002.txt", 2, "c")], "source_file string, arrived_at int, value string")
+    words.CountWriter(out)(both, 1)
+    assert read() == expected
+
+
 def test_file_lines_to_table_reads_each_file_once(spark, scratch):
     src, out = scratch("src"), scratch("lines")
     _stage(src, ["x\ny\n", "\n", "z\n"])

@@ -101,7 +101,7 @@ def test_split_files_partition_the_ratings(spark, scratch):
     assert all(counts[f"u{i}.base"] + counts[f"u{i}.test"] == 23 for i in range(1, 6))
     out = scratch("kfold")
     ops.write_split_files(files, out)
-    lines = "".join(open(p).read() for p in sorted(glob.glob(os.path.join(out, "file=u1.test", "part-*"))))
+    lines = "".join(open(p).read() for p in sorted(glob.glob(os.path.join(out, "u1.test", "part-*"))))
     expected = [x.line for x in files.where("file = 'u1.test'").orderBy("pos").collect()]
     assert lines.splitlines() == expected
 
@@ -141,3 +141,30 @@ def test_iterate_rows_delivers_every_row(spark, sf001):
     df = plans.rating_lines(spark, sf001).repartition(5)
     seen = [r.line_id for r in iterate_rows(df)]
     assert sorted(seen) == sorted(r.line_id for r in df.collect())
+
+
+def test_pieces_are_bounded_and_resume(spark, scratch):
+    from ranksmith.sources import files
+
+    df = spark.range(1000).withColumnRenamed("id", "line_id").repartition(3)
+    folder = scratch("pieces")
+    files.write_pieces(df, folder, max_rows=60)
+    pieces = files.read_pieces(spark, folder)
+    seen, last = [], None
+    for _ in range(5):
+        last, rows = next(pieces)
+        seen.append(rows)
+    seen += [rows for _, rows in files.read_pieces(spark, folder, after=last)]
+    assert max(map(len, seen)) <= 60
+    assert sorted(row.line_id for rows in seen for row in rows) == list(range(1000))
+
+
+def test_kfold_files_sort_the_ratings_once(spark, sf001, scratch):
+    rows = plans.kfold_files(spark, sf001, output := scratch("kfold"))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    # Ratings are copied to their five files after the last exchange.
+    assert "RepartitionByExpression" not in plan[: plan.index("Generate")]
+    assert sorted(os.listdir(output))[-10:] == [f"u{i}.{part}" for i in range(1, 6) for part in ("base", "test")]
+    for name in ("u2.base", "u2.test"):
+        lines = "".join(open(p).read() for p in sorted(glob.glob(os.path.join(output, name, "part-*")))).splitlines()
+        assert lines == [r.line for r in rows.where(f"file = '{name}'").orderBy("pos").collect()]

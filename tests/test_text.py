@@ -149,11 +149,13 @@ def test_topic_job_vectors_without_collecting_the_vocabulary(spark, sf001, monke
         return rows
 
     monkeypatch.setattr(kind, "collect", counted)
-    job = plans.TopicJob(spark, sf001, max_iter=1)
-    unseen = job.unseen()
+    folder, corpus = plans.train_topics(spark, sf001, None, max_iter=1)
+    model, vocab = models.load_lda(spark, folder)
+    unseen = plans.unseen_vectors(spark, sf001, vocab, model.vocabSize())
+    topics = models.saved_topic_weights(spark, folder)
     monkeypatch.undo()
-    assert max(sizes) < 100 < job.vocab_size
-    for vectors, counts in ((job.corpus, plans.document_term_matrix(spark, sf001)), (unseen, plans.vectorize_unseen(spark, sf001))):
+    assert max(sizes) < 100 < model.vocabSize() == topics.where("topic = 0").count()
+    for vectors, counts in ((corpus, plans.document_term_matrix(spark, sf001)), (unseen, plans.vectorize_unseen(spark, sf001))):
         found = {r.doc_id: (r.features.size, r.features.indices.tolist(), r.features.values.tolist()) for r in vectors.collect()}
         kept = counts if vectors is unseen else counts.where("size(indices) > 0")
         assert found == {r["doc_id"]: (r["size"], r["indices"], r["values"]) for r in kept.collect()}
@@ -179,3 +181,20 @@ def test_word2vec_word_set_and_synonyms(spark, scratch):
     assert [r.synonym for r in got] == [w for _, w in brute]
     assert np.allclose([r.similarity for r in got], [s for s, _ in brute])
     assert models.synonyms(loaded, "nope", 3).count() == 0
+
+
+def test_saved_topic_and_word_models_are_used_without_training(spark, sf001, scratch, monkeypatch):
+    folder, words = scratch("topics"), scratch("words")
+    topics = spark_rows(plans.lda_save_load(spark, sf001, folder))
+    model, vocab = models.load_lda(spark, folder)
+    assert topics == spark_rows(models.topic_weights(model, vocab))
+    plans.word2vec_vectors(spark, sf001, folder=words)
+
+    def no_training(*args, **kwargs):
+        raise AssertionError("trained although a model was given")
+
+    monkeypatch.setattr(models, "fit_lda", no_training)
+    monkeypatch.setattr(models, "fit_word2vec", no_training)
+    assert spark_rows(plans.lda_topics(spark, sf001, folder)) == topics
+    assert all(abs(sum(r.topics) - 1) < 1e-6 for r in plans.lda_infer(spark, sf001, folder).collect())
+    assert plans.word2vec_synonyms(spark, sf001, saved_model=words).count() == 3
