@@ -20,12 +20,15 @@ if __name__ == "__main__":  # run as a file, with the package beside it
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ranksmith.plans import dealers, evaluation, lines, points, ratings, recommender, records, sheets, text
+from ranksmith.plans import dealers, evaluation, ingest, lines, points, ratings, recommender, records, sheets, text
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "read_positions": dealers.read_positions,
     "dealer_leaderboards": dealers.leaderboards,
     "dealer_advice": dealers.dealer_advice,
+    "dealer_advice_mailing": dealers.advice_mailing,
+    "dealer_rank_changes": dealers.rank_changes,
+    "ingest_raw_files": ingest.ingest_raw_files,
     "top_dealers": dealers.top_dealers,
     "user_positions_by_type": dealers.user_positions_by_type,
     "volume_quantiles_by_type": dealers.volume_quantiles,

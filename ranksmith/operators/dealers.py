@@ -107,6 +107,38 @@ def user_positions_by_type(positions: DataFrame, user: str, label: str = ONE_DAY
     return first.select("asset_type", *[F.col(f"p.{c}").alias(c) for c in POSITION_FIELDS + ["line_id"]])
 
 
+def own_positions(positions: DataFrame, label: str = ONE_DAY) -> DataFrame:
+    """``email, own``: every dealer's first ``label`` position in each type, as a list by asset type.
+
+    Emails compare exactly, and the blank one is no dealer.
+    """
+    fields = F.struct("volume", "qty_in", "qty_out", "net_in", "line_id")
+    dealers = filter_range(positions, label).where(F.col("email") != F.lit(""))
+    first = dealers.groupBy("email", "asset_type").agg(F.min_by(fields, "line_id").alias("p"))
+    return first.groupBy("email").agg(F.array_sort(F.collect_list(F.struct("asset_type", "p.*"))).alias("own"))
+
+
+def rank_changes(positions: DataFrame, n: int = 10, label: str = ONE_DAY) -> DataFrame:
+    """Dealers ranked by their summed volume on each trade day, with the change since the type's previous day.
+
+    ``positions`` has a ``trade_day``; rows without one, with another range or with
+    a blank email are left out.  Each dealer is ranked among all, so that a rank
+    above ``n`` on the day before is known.
+    """
+    kept = filter_range(positions, label).where(F.col("trade_day").isNotNull() & (F.col("email") != F.lit("")))
+    volumes = kept.groupBy("asset_type", "trade_day", "email").agg(F.sum("volume").alias("volume"))
+    by_volume = Window.partitionBy("asset_type", "trade_day").orderBy(F.desc("volume"), "email")
+    ranked = volumes.withColumn("rank", F.row_number().over(by_volume))
+    days = volumes.select("asset_type", "trade_day").distinct()
+    days = days.withColumn("next_day", F.lead("trade_day").over(Window.partitionBy("asset_type").orderBy("trade_day")))
+    before = ranked.join(days, ["asset_type", "trade_day"]).select(
+        "asset_type", F.col("next_day").alias("trade_day"), "email", F.col("rank").alias("previous_rank")
+    )
+    top = ranked.where(F.col("rank") <= n).join(before, ["asset_type", "trade_day", "email"], "left")
+    change = (F.col("previous_rank") - F.col("rank")).alias("change")
+    return top.select("asset_type", "trade_day", "rank", "email", "volume", "previous_rank", change)
+
+
 ADVICE_COLUMNS = ["section", "asset_type", "rank", *POSITION_FIELDS, "line_id"]
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ranksmith.functions.text import split_literal, tokenize
-from ranksmith.operators.ordering import with_row_index
+from ranksmith.operators.ordering import rank_in_group, with_row_index
 
 # Vocabularies up to this many terms are broadcast when joined to term counts;
 # larger ones use a shuffled join, where adaptive execution splits hot terms.
@@ -87,6 +87,22 @@ def count_vectors(tf: DataFrame, vocab: DataFrame, vocab_size: int, docs: DataFr
     )
 
 
+def keywords(tf: DataFrame, num: int = 10, id_col: str = "doc_id") -> DataFrame:
+    """``doc_id, rank, term, score``: the ``num`` terms that tell most about each document.
+
+    The score is a term's count times the logarithm of the share of documents
+    without it: ``tf * ln((n + 1) / (df + 1))``, rounded to 6 decimals so that ties
+    are ties; they go to the first term in code-point order.  Documents without
+    terms don't count.
+    """
+    n = tf.select(id_col).distinct().count()
+    spread = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    score = F.round(F.col("tf") * F.log(F.lit(n + 1.0) / (F.col("df") + 1)), 6)
+    scored = tf.join(spread, "term").select(id_col, "term", score.alias("score"))
+    ranked = rank_in_group(scored, [id_col], [F.desc("score"), F.asc("term")], num)
+    return ranked.select(id_col, F.col("rank").cast("int").alias("rank"), "term", "score")
+
+
 def split_fields(lines: DataFrame, value_col: str = "value", sep: str = " ", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
     """One row per piece of each line split at the literal ``sep``: ``pos, piece``.
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranksmith.operators import dealers, relational
-from ranksmith.session import load_table, scratch_path
-from ranksmith.sources.positions import POSITION_COLUMNS, parse_positions
+from ranksmith.session import load_table, saved, scratch_path
+from ranksmith.sources.parsed import Parsed
+from ranksmith.sources.positions import FILE_SUFFIX, POSITION_COLUMNS, parse_positions, read_position_files
 
 DEFAULT_USER = "desk.alpha@hub.example.net"
 DEFAULT_TYPE = "4conscn"
@@ -109,9 +110,47 @@ SELECT line_id, source_file, line FROM dealer_lines ORDER BY line_id LIMIT 1
 """
 
 
-def positions(spark: SparkSession, tables_dir: str):
-    """Parsed positions of ``dealer_lines`` (a ``Parsed`` with rows and rejects)."""
-    return parse_positions(load_table(spark, tables_dir, "dealer_lines"))
+# DuckDB: every dealer's first one-day position per type, as a list.
+ADVICE_MAILING_SQL = f"""
+WITH positions AS ({POSITIONS_SQL}),
+o AS (
+  SELECT *, row_number() OVER (PARTITION BY email, asset_type ORDER BY line_id) AS k
+  FROM positions WHERE "range" = '1d' AND email <> ''
+)
+SELECT email, list((asset_type, volume, qty_in, qty_out, net_in, line_id) ORDER BY asset_type) AS own
+FROM o WHERE k = 1 GROUP BY email
+"""
+
+# DuckDB: the ten largest dealers of each type and trade day, with their rank on the type's previous day.
+RANK_CHANGES_SQL = f"""
+WITH positions AS ({POSITIONS_SQL}),
+days AS (
+  SELECT line_id, TRY_CAST(d AS DATE) AS trade_day
+  FROM (SELECT line_id, string_split(line, '::')[1] AS d FROM dealer_lines) WHERE regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+), v AS (
+  SELECT asset_type, trade_day, email, CAST(sum(volume) AS BIGINT) AS volume
+  FROM positions JOIN days USING (line_id)
+  WHERE "range" = '1d' AND email <> '' AND trade_day IS NOT NULL GROUP BY ALL
+), r AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY asset_type, trade_day ORDER BY volume DESC, email COLLATE "C") AS INTEGER) AS rank,
+         dense_rank() OVER (PARTITION BY asset_type ORDER BY trade_day) AS day_no
+  FROM v
+)
+SELECT r.asset_type, r.trade_day, r.rank, r.email, r.volume, p.rank AS previous_rank, p.rank - r.rank AS change
+FROM r LEFT JOIN r p ON p.asset_type = r.asset_type AND p.email = r.email AND p.day_no = r.day_no - 1
+WHERE r.rank <= 10
+"""
+
+
+def positions(spark: SparkSession, tables_dir: str, asset_type: str | None = None, positions_folder: str | None = None) -> Parsed:
+    """Parsed positions of ``dealer_lines``, or of a folder of raw type files, of one asset type or all.
+
+    Lines of other types are left out by their file before they are parsed.
+    """
+    lines = load_table(spark, tables_dir, "dealer_lines") if positions_folder is None else read_position_files(spark, positions_folder)
+    if asset_type is not None:
+        lines = lines.where(F.col("source_file").isin(asset_type, asset_type + FILE_SUFFIX))
+    return parse_positions(lines)
 
 
 def read_positions(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -148,14 +187,34 @@ def dealer_advice(
     return dealers.dealer_advice(parsed.rows, user, n)
 
 
+def advice_mailing(
+    spark: SparkSession, tables_dir: str, n: int = 10, positions_folder: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Every dealer's own one-day positions, ready to be sent with the leaderboards that all receive.
+
+    ``output`` gets the dealers' rows (``dealers``), the leaderboards
+    (``leaderboards``) and the parsed and rejected lines (``positions``).
+    """
+    target = output or scratch_path(spark, "advice-mailing")
+    rows = positions(spark, tables_dir, positions_folder=positions_folder).write_split(f"{target}/positions").rows
+    saved(dealers.leaderboards(rows, n), "leaderboards", f"{target}/leaderboards")
+    return saved(dealers.own_positions(rows), "dealers", f"{target}/dealers")
+
+
+def rank_changes(spark: SparkSession, tables_dir: str, n: int = 10, positions_folder: str | None = None) -> DataFrame:
+    """The ``n`` largest dealers of each asset type and trade day, and how far each moved since the day before."""
+    lines = load_table(spark, tables_dir, "dealer_lines") if positions_folder is None else read_position_files(spark, positions_folder)
+    return dealers.rank_changes(parse_positions(lines, keep_day=True).rows, n)
+
+
 def top_dealers(spark: SparkSession, tables_dir: str, asset_type: str = DEFAULT_TYPE, n: int = 10) -> DataFrame:
     """The ``n`` largest one-day positions of one type."""
-    return dealers.top_dealers(positions(spark, tables_dir).rows, asset_type, n)
+    return dealers.top_dealers(positions(spark, tables_dir, asset_type).rows, asset_type, n)
 
 
 def user_position(spark: SparkSession, tables_dir: str, asset_type: str = DEFAULT_TYPE, user: str = DEFAULT_USER) -> DataFrame:
     """The user's first one-day position in one type."""
-    return dealers.user_position(positions(spark, tables_dir).rows, asset_type, user)
+    return dealers.user_position(positions(spark, tables_dir, asset_type).rows, asset_type, user)
 
 
 def filter_range(spark: SparkSession, tables_dir: str, label: str = "1d") -> DataFrame:

@@ -82,6 +82,18 @@ FROM p
 """
 
 
+# DuckDB: the ten most telling terms of each document.
+DOCUMENT_KEYWORDS_SQL = f"""
+WITH tf AS ({TERM_FREQUENCIES_SQL}),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+s AS (
+  SELECT doc_id, term, round(tf * ln(((SELECT count(DISTINCT doc_id) FROM tf) + 1.0) / (df + 1)), 6) AS score
+  FROM tf JOIN df USING (term)
+), r AS (SELECT doc_id, row_number() OVER (PARTITION BY doc_id ORDER BY score DESC, term COLLATE "C") AS rank, term, score FROM s)
+SELECT doc_id, CAST(rank AS INTEGER) AS rank, term, score FROM r WHERE rank <= 10
+"""
+
+
 def docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``text_docs`` table."""
     return load_table(spark, tables_dir, "text_docs")
@@ -134,6 +146,11 @@ def vectorize_unseen(spark: SparkSession, tables_dir: str, min_count: int = 1, m
     return ops.count_vectors(ops.term_frequencies(unseen), vocab, n, unseen)
 
 
+def document_keywords(spark: SparkSession, tables_dir: str, num: int = 10) -> DataFrame:
+    """The ``num`` most telling terms of every document, of the training corpus or not."""
+    return ops.keywords(saved(term_frequencies(spark, tables_dir), "term-counts"), num)
+
+
 def total_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total space-separated pieces over every line of every text."""
     return ops.total_word_count(docs(spark, tables_dir))

@@ -33,6 +33,12 @@ class Parsed:
             .count()
         )
 
+    def with_rejects(self, lines: DataFrame, reason: str) -> Parsed:
+        """The same with further raw lines among the rejects."""
+        more = lines.select(*self.reject_cols).withColumn("_reason", F.lit(reason))
+        labelled = self.labelled.unionByName(more, allowMissingColumns=True)
+        return split_labelled(labelled, "_reason", list(self.row_cols), list(self.reject_cols))
+
     def write_rejects(self, path: str, mode: str = "errorifexists") -> None:
         """Write the quarantine as Parquet to ``path``."""
         self.rejects.write.mode(mode).parquet(path)
@@ -58,9 +64,10 @@ class Parsed:
             reason.alias("reason"),
             F.when(ok, F.lit("parsed")).otherwise(F.lit("rejected")).alias(_OUTCOME),
         ]
-        self.labelled.select(*columns).write.partitionBy(_OUTCOME).parquet(path)
-        spark = self.labelled.sparkSession
-        table = spark.read.parquet(path)
+        labelled = self.labelled.select(*columns)
+        labelled.write.partitionBy(_OUTCOME).parquet(path)
+        # With the schema, an input without rows reads back as well.
+        table = self.labelled.sparkSession.read.schema(labelled.schema).parquet(path)
         rows = table.where(F.col(_OUTCOME) == F.lit("parsed")).select(*self.row_cols)
         rejects = table.where(F.col(_OUTCOME) == F.lit("rejected")).select(*self.reject_cols, "reason")
         return Parsed(rows, rejects)
