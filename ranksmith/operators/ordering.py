@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -126,16 +125,3 @@ def top_n(df: DataFrame, order_by: Sequence[str | Column], n: int, rank_col: str
         F.row_number().over(Window.orderBy(*order_by)).cast("int").alias(rank_col),
         *[F.col(c) for c in df.columns],
     )
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Count ``df`` and mark it for broadcast only if it has at most ``max_rows`` rows.
-
-    The frame is persisted by the counting job so it is computed once.
-    Returns the frame and whether it was marked; beyond the bound it is
-    returned unmarked and the planner shuffles instead.
-    """
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    if kept.count() <= max_rows:
-        return F.broadcast(kept), True
-    return kept, False

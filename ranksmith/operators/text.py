@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from ranksmith.functions.text import split_literal, tokenize
 from ranksmith.operators.ordering import rank_in_group, with_row_index
 
-# Vocabularies up to this many terms are broadcast when joined to term counts;
-# larger ones use a shuffled join, where adaptive execution splits hot terms.
-MAX_BROADCAST_TERMS = 2_000_000
-
 
 def tokenize_documents(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """``doc_id, tokens``: lower-cased Latin and Han tokens in reading order."""
@@ -69,13 +65,11 @@ def count_vectors(tf: DataFrame, vocab: DataFrame, vocab_size: int, docs: DataFr
     """Sparse count vectors ``doc_id, size, indices, values`` over ``vocab``.
 
     ``docs`` lists the documents to emit (each once); those without known
-    terms get empty arrays.  Unknown terms are ignored.
+    terms get empty arrays.  Unknown terms are ignored.  A vocabulary read from a
+    table is broadcast if it is small enough in bytes.
     """
-    lookup = vocab.select("term", "idx")
-    if vocab_size <= MAX_BROADCAST_TERMS:
-        lookup = F.broadcast(lookup)
     entries = (
-        tf.join(lookup, "term")
+        tf.join(vocab.select("term", "idx"), "term")
         .groupBy(id_col)
         .agg(F.array_sort(F.collect_list(F.struct("idx", "tf"))).alias("_e"))
     )

@@ -143,7 +143,7 @@ def vectorize_unseen(spark: SparkSession, tables_dir: str, min_count: int = 1, m
     """Count vectors of the unseen documents over the training vocabulary."""
     vocab, n = ops.vocabulary(corpus_tokens(spark, tables_dir), min_count, max_size)
     unseen = corpus_tokens(spark, tables_dir, UNSEEN)
-    return ops.count_vectors(ops.term_frequencies(unseen), vocab, n, unseen)
+    return ops.count_vectors(ops.term_frequencies(unseen), saved(vocab, "vocabulary"), n, unseen)
 
 
 def document_keywords(spark: SparkSession, tables_dir: str, num: int = 10) -> DataFrame:

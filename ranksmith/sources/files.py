@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from ranksmith.functions.text import quote_line
-from ranksmith.operators.ordering import broadcast_if_small
+from ranksmith.session import saved
 
 # Marker the CSV reader puts in place of a quoted empty value.  Spark's reader
 # turns ``""`` into null when the null marker is the empty field, so a
 # distinct marker is read and mapped back to ''.
 EMPTY_MARK = "\ue000empty\ue000"
-# Upper bound on the number of (file, block) rows broadcast when numbering lines.
-MAX_BROADCAST_BLOCKS = 2_000_000
 
 
 def read_text_lines(
@@ -62,7 +60,8 @@ def read_text_lines(
         "_first",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
     )
-    blocks, _ = broadcast_if_small(blocks, MAX_BROADCAST_BLOCKS)
+    # Written first, so that the planner knows its size and leaves the lines in place when it is small.
+    blocks = saved(blocks, "file-blocks")
     return raw.join(blocks, ["file_path", "block_start"]).select(
         "file_path",
         "file_name",
@@ -78,11 +77,10 @@ def read_numbered_lines(spark: SparkSession, path: str, glob: str | None = None)
     in it: the file's ordinal times 2**40 plus the 0-based line number.
     """
     lines = read_text_lines(spark, path, glob)
-    # One row per file, numbered by path; broadcast after a count shows it is small.
+    # One row per file, numbered by path.
     names = lines.select("file_path").distinct()
     names = names.select("file_path", (F.row_number().over(Window.orderBy("file_path")) - 1).cast("bigint").alias("_file_no"))
-    names, _ = broadcast_if_small(names, MAX_BROADCAST_BLOCKS)
-    return lines.join(names, "file_path").select(
+    return lines.join(saved(names, "file-numbers"), "file_path").select(
         (F.col("_file_no") * F.lit(1 << 40) + F.col("line_no")).alias("line_id"),
         F.col("file_name").alias("source_file"),
         F.col("value").alias("line"),
@@ -112,14 +110,19 @@ def read_delimited(
     sep: str = ",",
     header: bool = False,
     schema: StructType | str | None = None,
-    multiline: bool = True,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Read delimited text written with RFC 4180 quoting.
 
     Without a schema every column is text.  An empty field is null and a
-    quoted empty value is ''.  ``multiline`` lets quoted values hold line
-    breaks; it makes each file one split, so keep files to a moderate size.
+    quoted empty value is ''.  Quoted values with line breaks need ``multiline``,
+    which makes each file one task.  If it isn't given, a first pass looks for such
+    values, and files without any are split over many tasks.
     """
+    if multiline is None:
+        # A value that goes on in the next line leaves an odd number of quotes behind.
+        lines = spark.read.option("lineSep", "\n").text(path)
+        multiline = not lines.where(F.length(F.regexp_replace("value", '[^"]', "")) % 2 == 1).isEmpty()
     reader = (
         spark.read.option("sep", sep)
         .option("lineSep", "\n")
