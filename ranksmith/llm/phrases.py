@@ -29,6 +29,9 @@ FILTER_BITS = 26
 #: Scores are in millionths, doubled so that two words that never occur apart reach the full million.
 SCORE_UNIT = 2_000_000
 
+#: Tasks that rank the phrases of one language before the last one ranks the best of each.
+SHARES = 64
+
 _SPACE, _BREAK = 1, 2
 _NO_LANGUAGE = "und"
 
@@ -259,8 +262,11 @@ def mine_phrases(docs: DataFrame, longest: int = 4, min_count: int = 30, covered
         "a",
         F.array_min(F.transform(cuts, scored)).alias("cut"),
     ).select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
-    best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    ranked = phrased.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
+    order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
+    # The best of a language are among the best of its shares, which are ranked apart.
+    shares = Window.partitionBy("lang", F.pmod(F.hash("phrase"), F.lit(SHARES))).orderBy(*order)
+    short = phrased.withColumn("rank", F.row_number().over(shares)).where(F.col("rank") <= top)
+    ranked = short.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(*order))).where(F.col("rank") <= top)
     totals = words.where("word is null").select("lang", "n")
     return ranked.join(totals, "lang").select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
