@@ -84,7 +84,7 @@ def model_selection(
         for reg in regs:
             found = _predicted(base, test, f"{target}/predictions/rank={rank}/reg={reg}", seed, rank=rank, reg_param=reg).first()
             tried.append((rank, float(reg), *found))
-    best = min(tried, key=lambda one: (one[-1] is None, one[-1], one[0], -one[1]) if one[-1] is not None else (True, 0.0, one[0], -one[1]))
+    best = min(tried, key=lambda one: (one[-1] is None, one[-1] or 0.0, one[0], -one[1]))
     if not ratings.isEmpty():
         rec.save_model(rec.train_als(ratings, rank=best[0], reg_param=best[1], seed=seed), f"{target}/model")
     return spark.createDataFrame(

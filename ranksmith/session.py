@@ -2,8 +2,8 @@
 
 Jobs that write side outputs (models, sorted exports, quarantine tables) or
 cut lineage need a folder every executor can reach.  That folder is the
-cluster's checkpoint directory, read from the session; nothing here falls
-back to a machine-local temporary folder.
+cluster's checkpoint directory, read from the session.  Only a local session,
+whose tasks all run in one process, gets a temporary folder when it has none.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if sc.master.startswith("local"):
+    if sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
         # Local mode runs every task in this one process, so a fresh folder
         # on this machine is shared by all of them.
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="ranksmith-checkpoints-"))
