@@ -41,6 +41,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "als_score_unrated": recommender.score_unrated_saved,
     "recommend_items_all_users": recommender.top_items_all_users,
     "nightly_recommendations": recommender.nightly_recommendations,
+    "similar_items": recommender.similar_items,
     "recommender_cross_validation": evaluation.cross_validation,
     "recommender_model_selection": evaluation.model_selection,
     "recommender_offline_run": recommender.offline_run,
