@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ranksmith.session import scratch_path
 
@@ -22,8 +22,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: a lost executor costs a re-read, not a recomputation.
     The shuffle files behind ``df`` have served their purpose then, and go.
     """
+    return _written_to(df, scratch_path(df.sparkSession, name))
+
+
+def _written_to(df: DataFrame, path: str) -> DataFrame:
     spark = df.sparkSession
-    path = scratch_path(spark, name)
     before = spark.conf.get(_CLEANUP, "false")
     spark.conf.set(_CLEANUP, "true")
     try:
@@ -33,6 +36,26 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+class ScratchTables:
+    """Tables that one job writes on its way, each to be dropped once nothing reads it any more."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._made: dict[str, str] = {}
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """As ``written``; ``name`` must be new to this job."""
+        if name in self._made:
+            raise ValueError(f"{name} is written already")
+        self._made[name] = scratch_path(self._spark, name)
+        return _written_to(df, self._made[name])
+
+    def drop(self, name: str) -> None:
+        """Delete a table that ``write`` made."""
+        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._made.pop(name))
+        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Offsets (one more than rows) and UTF-8 bytes of a string column; null is empty."""
     column = column.fill_null("").cast(pa.large_string())

@@ -153,7 +153,8 @@ def benchmark_hits(
     without ASCII case.  A passage is thirteen words of an item in a row, or all
     words of a shorter item.  Null and empty texts have no words; items without
     words or without an id are ignored; rows may repeat and all columns of
-    ``docs`` pass through, except one that is named like ``result``.
+    ``docs`` pass through, except one that is named like ``result``.  A text is held
+    whole in one task, with a hash of each of its words.
 
     The benchmark is a stated set of queries: it is searched in blocks of
     ``block_bytes``, each in one pass over the documents without a shuffle.

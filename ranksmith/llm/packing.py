@@ -137,7 +137,8 @@ def pack_documents(
 
     Only documents of more than ``size`` tokens are cut.  A null or empty text
     is its end id alone.  Rows with equal or null ids are documents of their
-    own; other columns are ignored; no rows give no rows.  Returns doc_id,
+    own; other columns are ignored; no rows give no rows.  A text is encoded
+    whole, so the longest one must fit a task.  Returns doc_id,
     piece, start (in the document's ids), length, ids_crc32, sequence_id and
     offset; the pieces of a sequence stand without gaps from 0.
     """

@@ -187,7 +187,8 @@ def near_duplicates(
     text of fewer words than a shingle is one shingle.  Null and empty texts have
     fingerprint 0, which is linked like any other.  component_id is the smallest
     id that a document reaches over links; it is null if all ids there are.
-    Repeated rows stay; other columns are ignored.
+    Repeated rows stay; other columns are ignored.  A text is held whole in one task,
+    with the hashes of all its shingles.
     """
     return near_groups(docs, shingle_words, max_bits, id_col, text_col).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ranksmith.llm.common import row_slices, utf8, written
+from ranksmith.llm.common import ScratchTables, row_slices, utf8
 from ranksmith.llm.rolling import Windows, byte_values, mixed
 from ranksmith.session import load_table
 
@@ -199,13 +199,16 @@ def remove_copies(docs: DataFrame, copy_bytes: int = COPY_BYTES, id_col: str = "
     Repeated rows are copies of each other.  Different texts must have different
     ids; a row without an id is compared with nothing and stays whole.  Returns
     doc_id, n_bytes, n_removed, n_spans (runs of removed bytes), kept (binary) and
-    kept_sha256; other columns are ignored.
+    kept_sha256; other columns are ignored.  A text is held whole, with several
+    8-byte numbers for each of its bytes, so the longest one must fit a task that way.
     """
     plain = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
     named = _compared(cover_suffixes(plain.where("doc_id is not null"), copy_bytes)).where("repeats")
-    places = written(_by_document(named, "places"), "copied-places")
+    tables = ScratchTables(docs.sparkSession)
+    places = tables.write(_by_document(named, "places"), "copied-places")
     # Each text moves once, to meet its suspect places.
-    suspects = written(plain.join(places, "doc_id", "left"), "suspect-texts")
+    suspects = tables.write(plain.join(places, "doc_id", "left"), "texts-with-places")
+    tables.drop("copied-places")
     clear = suspects.where("places is null").select(
         "doc_id",
         F.octet_length("text").cast("bigint").alias("n_bytes"),
@@ -215,19 +218,23 @@ def remove_copies(docs: DataFrame, copy_bytes: int = COPY_BYTES, id_col: str = "
         F.sha2("text", 256).alias("kept_sha256"),
     )
     suspects = suspects.where("places is not null")
-    around = written(_compared(_strings(suspects, copy_bytes, "around")), "copied-surroundings")
+    around = tables.write(_compared(_strings(suspects, copy_bytes, "around")), "copied-surroundings")
     # What repeats with all its surroundings is done.  Elsewhere single strings decide; of equal
     # surroundings one is enough to compare with, and only where something is undecided.
     undecided = around.where("not repeats")
     asked = around.where("repeats and speaks").join(undecided.select("anchor").distinct(), "anchor", "left_semi")
     undecided = _by_document(undecided.unionByName(asked), "places")
     found = _by_document(around.where("repeats"), "found").join(undecided, "doc_id", "full")
-    suspects = written(suspects.drop("places").join(found, "doc_id", "left"), "suspect-texts")
+    suspects = tables.write(suspects.drop("places").join(found, "doc_id", "left"), "texts-with-surroundings")
+    tables.drop("copied-surroundings")
     cores = _compared(_strings(suspects, copy_bytes, "core")).where("repeats")
-    suspects = written(suspects.drop("places").join(_by_document(cores, "places"), "doc_id", "left"), "suspect-texts")
+    suspects = tables.write(suspects.drop("places").join(_by_document(cores, "places"), "doc_id", "left"), "texts-with-cores")
+    tables.drop("texts-with-surroundings")
     # Single strings are the most rows by far; taking them in turns bounds what is on disk at a time.
     turns = [
-        written(_by_document(_compared(_strings(suspects, copy_bytes, "single", turn, TURNS)).where("repeats"), "part"), "copied-strings")
+        tables.write(
+            _by_document(_compared(_strings(suspects, copy_bytes, "single", turn, TURNS)).where("repeats"), "part"), f"copied-strings-{turn}"
+        )
         for turn in range(TURNS)
     ]
     single = reduce(DataFrame.unionByName, turns).groupBy("doc_id").agg(F.flatten(F.collect_list("part")).alias("singles"))

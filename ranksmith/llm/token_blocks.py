@@ -104,7 +104,8 @@ def write_token_files(
 
     Each document ends with ``end_id``.  A null or empty text is that id alone;
     null ids come first; rows with equal ids stand side by side in any order.
-    Other columns are ignored.  Returns the written table: part (the place of
+    Other columns are ignored.  A document is never split over images, so the longest
+    one must fit a task.  Returns the written table: part (the place of
     its range of ids), image, ids_before (ids of the part before the image),
     doc_ids, doc_tokens and the payload.  Images hold whole documents.
     """

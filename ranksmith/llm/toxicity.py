@@ -193,7 +193,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = THRESH
     ``labels`` has doc_id, quality and toxic (0 or 1); rows with a null are not
     used.  Null and empty texts are scored as texts without words; rows may
     repeat.  If no document is labelled, or all have the same label, there is
-    nothing to learn: the probabilities are null and no document is toxic.
+    nothing to learn: the probabilities are null and no document is toxic.  A text
+    is held whole in one task, with a hash of each of its words.
     """
     score = toxicity_scores(fit_chain(training_sample(docs, labels)))
     scored = docs.select(F.struct("*").alias("document"), score("text").alias("scores"))
