@@ -1,16 +1,21 @@
 """Removing byte strings that occur twice, with a difference cover of the suffixes.
 
 Sorting every suffix of a corpus is out of reach, and only the first 400 bytes
-of each matter.  As in difference-cover suffix sorting, only suffixes at chosen
-places modulo 307 are named first.  Any two places have a common
-distance of less than 307 to two chosen ones, so a string of 400 bytes that
-occurs twice always shows as two chosen suffixes with the same first 94 bytes.
-The strings of 400 bytes near such a pair are then named as well, and those with
-equal names are copies.
-
-Names are fingerprints instead of ranks, and equal ones are found by grouping:
-no suffix is sorted, as only equality matters and not order.  Fingerprints of
-longer strings follow from running sums.
+of each matter.  So this works as difference-cover suffix sorting does, but goes
+on only where suffixes are still tied:
+
+1. Suffixes at chosen places modulo 307 are sorted by their first 94 bytes.  Any
+   two places have a common distance of less than 307 to two chosen ones, so a
+   string of 400 bytes that occurs twice always shows as two tied neighbours.
+2. Tied suffixes get new names, for longer strings, and are sorted again.  If all
+   that a copy through them can reach is tied as well, they are done.
+3. The other suffixes near those that are still undecided, at chosen places or
+   not, are merged into one order by their first 400 bytes, and neighbours with
+   equal ones are copies.
+
+Names are fingerprints, and the order is that of names and not of the alphabet:
+it puts equal strings next to each other just the same.  Fingerprints of longer
+strings follow from running sums.
 """
 
 from __future__ import annotations
@@ -21,7 +26,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ranksmith.llm.common import ScratchTables, row_slices, utf8
@@ -59,13 +64,38 @@ def _named(names: np.ndarray, second: np.ndarray, docs: np.ndarray, place: np.nd
     return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], [part.split()[0] for part in _NAMES.split(", ")])
 
 
-def _compared(rows: DataFrame) -> DataFrame:
-    """Add ``repeats`` (another row has the same name) and ``speaks`` (first of its name)."""
-    same = Window.partitionBy("name", "second_name")
-    place = F.struct("doc_id", "place")
-    return rows.withColumns(
-        {"repeats": F.col("known") | (F.count("*").over(same) > 1), "speaks": F.min(place).over(same) == place}
-    )
+def _compared(rows: DataFrame, copies_only: bool = True) -> DataFrame:
+    """Sort the strings of the whole corpus by name and compare each with its neighbours.
+
+    Adds ``repeats`` (a neighbour has the same name) and ``speaks`` (first of its name),
+    and leaves out rows without a copy if ``copies_only``.  Names are spread evenly, so
+    equal slices of their values are the ranges of the sort; no sample has to find them.
+    """
+    ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slice_of_names = F.expr(f"cast(shiftright(shiftrightunsigned(name, 32) * {ranges}L, 32) as int)")
+
+    def judged(batch: pa.RecordBatch, as_previous: np.ndarray, as_next: np.ndarray) -> pa.RecordBatch:
+        repeats = batch.column("known").to_numpy(zero_copy_only=False) | as_previous | as_next
+        columns = [batch.column(name) for name in ("doc_id", "place", "anchor")]
+        rows = pa.RecordBatch.from_arrays([*columns, pa.array(repeats), pa.array(~as_previous)], ["doc_id", "place", "anchor", "repeats", "speaks"])
+        return rows.filter(pa.array(repeats)) if copies_only else rows
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, last_as_previous = None, np.zeros(1, bool)  # a batch's last row waits for the first of the next one
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            batch = pa.concat_batches([last, batch]) if last else batch
+            name, second = (batch.column(key).to_numpy() for key in ("name", "second_name"))
+            as_next = (name[1:] == name[:-1]) & (second[1:] == second[:-1])
+            as_previous = np.concatenate([last_as_previous, as_next])
+            yield judged(batch.slice(0, len(as_next)), as_previous[:-1], as_next)
+            last, last_as_previous = batch.slice(len(as_next)), as_previous[-1:]
+        if last:
+            yield judged(last, last_as_previous, np.zeros(1, bool))
+
+    ordered = rows.repartitionById(ranges, slice_of_names).sortWithinPartitions("name", "second_name")
+    return ordered.mapInArrow(neighbours, "doc_id bigint, place bigint, anchor bigint, repeats boolean, speaks boolean")
 
 
 def _by_document(rows: DataFrame, name: str) -> DataFrame:
@@ -203,7 +233,7 @@ def remove_copies(docs: DataFrame, copy_bytes: int = COPY_BYTES, id_col: str = "
     8-byte numbers for each of its bytes, so the longest one must fit a task that way.
     """
     plain = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    named = _compared(cover_suffixes(plain.where("doc_id is not null"), copy_bytes)).where("repeats")
+    named = _compared(cover_suffixes(plain.where("doc_id is not null"), copy_bytes))
     tables = ScratchTables(docs.sparkSession)
     places = tables.write(_by_document(named, "places"), "copied-places")
     # Each text moves once, to meet its suspect places.
@@ -218,7 +248,7 @@ def remove_copies(docs: DataFrame, copy_bytes: int = COPY_BYTES, id_col: str = "
         F.sha2("text", 256).alias("kept_sha256"),
     )
     suspects = suspects.where("places is not null")
-    around = tables.write(_compared(_strings(suspects, copy_bytes, "around")), "copied-surroundings")
+    around = tables.write(_compared(_strings(suspects, copy_bytes, "around"), copies_only=False), "copied-surroundings")
     # What repeats with all its surroundings is done.  Elsewhere single strings decide; of equal
     # surroundings one is enough to compare with, and only where something is undecided.
     undecided = around.where("not repeats")
@@ -227,13 +257,13 @@ def remove_copies(docs: DataFrame, copy_bytes: int = COPY_BYTES, id_col: str = "
     found = _by_document(around.where("repeats"), "found").join(undecided, "doc_id", "full")
     suspects = tables.write(suspects.drop("places").join(found, "doc_id", "left"), "texts-with-surroundings")
     tables.drop("copied-surroundings")
-    cores = _compared(_strings(suspects, copy_bytes, "core")).where("repeats")
+    cores = _compared(_strings(suspects, copy_bytes, "core"))
     suspects = tables.write(suspects.drop("places").join(_by_document(cores, "places"), "doc_id", "left"), "texts-with-cores")
     tables.drop("texts-with-surroundings")
     # Single strings are the most rows by far; taking them in turns bounds what is on disk at a time.
     turns = [
         tables.write(
-            _by_document(_compared(_strings(suspects, copy_bytes, "single", turn, TURNS)).where("repeats"), "part"), f"copied-strings-{turn}"
+            _by_document(_compared(_strings(suspects, copy_bytes, "single", turn, TURNS)), "part"), f"copied-strings-{turn}"
         )
         for turn in range(TURNS)
     ]

@@ -44,6 +44,25 @@ def test_copies_are_removed(docs, texts):
     assert found == expected
 
 
+@pytest.mark.parametrize("batch_rows", [1, 3, 10_000])
+def test_sorted_neighbours_are_compared_across_batches(spark, batch_rows):
+    names = [5, -7, 5, 2**62, 9, 5, -7, 1, -(2**63), 2**63 - 1, 2**63 - 1]
+    rows = [(name, 0, False, k, k, 0) for k, name in enumerate(names)] + [(9, 1, False, 90, 90, 0), (77, 0, True, 91, 91, 0)]
+    strings = spark.createDataFrame(rows, suffixes._NAMES).repartition(3)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, batch_rows)
+    try:
+        every = suffixes._compared(strings, copies_only=False).collect()
+        copies = suffixes._compared(strings).collect()
+    finally:
+        spark.conf.set(setting, before)
+    repeated = {0, 1, 2, 5, 6, 9, 10, 91}
+    assert {row.doc_id for row in every if row.repeats} == {row.doc_id for row in copies} == repeated
+    assert len(every) == len(rows)
+    assert Counter(names[row.doc_id] for row in every if row.speaks and row.doc_id < 90) == Counter(set(names))
+
+
 def test_copies_of_nothing(no_docs):
     assert suffixes.remove_copies(no_docs).count() == 0
 
