@@ -42,42 +42,44 @@ COVER = (0, 1, 3, 44, 56, 61, 67, 75, 82, 91, 95, 124, 160, 178, 200, 210, 237,
 #: The copies through one suffix are told apart in runs of so many starts.
 RUN = 77
 #: Single strings are compared in so many rounds.
-TURNS = 4
+TURNS = 2
 
-_NAMES = "name bigint, second_name bigint, known boolean, doc_id bigint, place bigint, anchor bigint"
+_NAMES = "name bigint, second_name bigint, seen tinyint, doc_id bigint, place bigint, anchor bigint"
 
 
 def _named(names: np.ndarray, second: np.ndarray, docs: np.ndarray, place: np.ndarray, anchor: np.ndarray) -> pa.RecordBatch:
     """Rows that ask for equal names elsewhere.
 
     Names that repeat within the batch are known to repeat.  Only one row of each
-    keeps its name, so that a string which many documents share sends few rows to
-    the task that has its name; the others get a name of their own.
+    keeps its name (``seen`` is 1), so that a string which many documents share sends
+    few rows to the task that has its name; the others get a name of their own (2).
     """
     order = np.lexsort((second, names))
     same = (names[order][1:] == names[order][:-1]) & (second[order][1:] == second[order][:-1])
-    later, known = np.zeros(len(names), bool), np.zeros(len(names), bool)
-    later[order[1:][same]] = True
-    known[order[1:][same]] = known[order[:-1][same]] = True
+    seen = np.zeros(len(names), np.int8)
+    seen[order[:-1][same]] = 1
+    seen[order[1:][same]] = 2
     own = mixed(docs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + place.astype(np.uint64))
-    columns = np.where(later, own, names).view(np.int64), second.view(np.int64), known, docs, place, anchor.view(np.int64)
+    columns = np.where(seen == 2, own, names).view(np.int64), second.view(np.int64), seen, docs, place, anchor.view(np.int64)
     return pa.RecordBatch.from_arrays([pa.array(column) for column in columns], [part.split()[0] for part in _NAMES.split(", ")])
 
 
-def _compared(rows: DataFrame, copies_only: bool = True) -> DataFrame:
+def _compared(rows: DataFrame, copies_only: bool = True, keys: tuple[str, ...] = ("name", "second_name")) -> DataFrame:
     """Sort the strings of the whole corpus by name and compare each with its neighbours.
 
     Adds ``repeats`` (a neighbour has the same name) and ``speaks`` (first of its name),
     and leaves out rows without a copy if ``copies_only``.  Names are spread evenly, so
     equal slices of their values are the ranges of the sort; no sample has to find them.
+    A single key sorts faster, and is enough where a false tie is found out later.
     """
     ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slice_of_names = F.expr(f"cast(shiftright(shiftrightunsigned(name, 32) * {ranges}L, 32) as int)")
 
     def judged(batch: pa.RecordBatch, as_previous: np.ndarray, as_next: np.ndarray) -> pa.RecordBatch:
-        repeats = batch.column("known").to_numpy(zero_copy_only=False) | as_previous | as_next
+        seen = batch.column("seen").to_numpy()
+        repeats, speaks = (seen > 0) | as_previous | as_next, (seen < 2) & ~as_previous
         columns = [batch.column(name) for name in ("doc_id", "place", "anchor")]
-        rows = pa.RecordBatch.from_arrays([*columns, pa.array(repeats), pa.array(~as_previous)], ["doc_id", "place", "anchor", "repeats", "speaks"])
+        rows = pa.RecordBatch.from_arrays([*columns, pa.array(repeats), pa.array(speaks)], ["doc_id", "place", "anchor", "repeats", "speaks"])
         return rows.filter(pa.array(repeats)) if copies_only else rows
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,15 +88,15 @@ def _compared(rows: DataFrame, copies_only: bool = True) -> DataFrame:
             if not batch.num_rows:
                 continue
             batch = pa.concat_batches([last, batch]) if last else batch
-            name, second = (batch.column(key).to_numpy() for key in ("name", "second_name"))
-            as_next = (name[1:] == name[:-1]) & (second[1:] == second[:-1])
+            names = [batch.column(key).to_numpy() for key in keys]
+            as_next = np.logical_and.reduce([name[1:] == name[:-1] for name in names])
             as_previous = np.concatenate([last_as_previous, as_next])
             yield judged(batch.slice(0, len(as_next)), as_previous[:-1], as_next)
             last, last_as_previous = batch.slice(len(as_next)), as_previous[-1:]
         if last:
             yield judged(last, last_as_previous, np.zeros(1, bool))
 
-    ordered = rows.repartitionById(ranges, slice_of_names).sortWithinPartitions("name", "second_name")
+    ordered = rows.repartitionById(ranges, slice_of_names).sortWithinPartitions(*keys)
     return ordered.mapInArrow(neighbours, "doc_id bigint, place bigint, anchor bigint, repeats boolean, speaks boolean")
 
 
@@ -151,12 +153,13 @@ def _places(column: pa.Array, row: int) -> np.ndarray:
 def _strings(suspects: DataFrame, copy_bytes: int, kind: str, turn: int = 0, turns: int = 1) -> DataFrame:
     """Strings of each text that its ``places`` point at, by name.
 
-    "around": all bytes that a copy through a suspect suffix can reach.  The name
-    tells where in them the suffix is, and ``anchor`` is the name of the suffix.
-    "core": the copies through a suffix start in one of four runs of places; the
-    bytes that all copies of a run share, at the start of the run.
+    "around": all bytes that a copy through a suspect suffix can reach.
+    "run": the copies through a suffix start in one of four runs of places; all
+    bytes that the copies of a run reach.
     "single": every string of ``copy_bytes`` that starts in a run.
 
+    For the first two, the name also tells where in the bytes the copies start, as
+    texts may end before them, and ``anchor`` names the bytes that all copies share.
     Only names that are ``turn`` modulo ``turns`` are given.
     """
 
@@ -172,16 +175,16 @@ def _strings(suspects: DataFrame, copy_bytes: int, kind: str, turn: int = 0, tur
                 first, second = Windows(first_values[text]), Windows(second_values[text])
                 last = len(text) - copy_bytes  # where the last string starts
                 anchor, inside = np.uint64(0), np.uint64(0)
-                if kind == "around":
-                    start, stop = np.maximum(place - PERIOD + 1, 0), np.minimum(place + copy_bytes, len(text))
-                    anchor, inside = first.at(place, copy_bytes - PERIOD + 1), mixed((place - start).astype(np.uint64))
-                elif kind == "core":
-                    place = np.unique(place[:, None] - PERIOD + 1 + RUN * np.arange(-(-PERIOD // RUN)))
-                    place = place[(place + RUN > 0) & (place <= last)]
-                    start, stop = place + RUN - 1, place + copy_bytes
+                if kind == "single":
+                    start = place = np.flatnonzero(_marked(last + 1, place, place + RUN))
+                    stop = start + copy_bytes
                 else:
-                    place = np.flatnonzero(_marked(last + 1, place, place + RUN))
-                    start, stop = place, place + copy_bytes
+                    width, begin = PERIOD, place - PERIOD + 1
+                    if kind == "run":
+                        width, begin = RUN, np.unique(begin[:, None] + RUN * np.arange(-(-PERIOD // RUN)))
+                        place = begin = begin[(begin + RUN > 0) & (begin <= last)]
+                    start, stop = np.maximum(begin, 0), np.minimum(begin + width - 1 + copy_bytes, len(text))
+                    anchor, inside = first.at(begin + width - 1, copy_bytes - width + 1), mixed((begin + width - start).astype(np.uint64))
                 names = first.at(start, stop - start) ^ inside
                 columns = names, second.at(start, stop - start) ^ inside, np.full(len(place), ids[row]), place, np.broadcast_to(anchor, place.shape)
                 if turns > 1:
@@ -198,6 +201,23 @@ def _strings(suspects: DataFrame, copy_bytes: int, kind: str, turn: int = 0, tur
     return suspects.select("doc_id", "text", "places").where("places is not null").mapInArrow(strings, _NAMES)
 
 
+def _undecided(strings: DataFrame) -> DataFrame:
+    """Strings without an equal one, and one of each equal ones that shares its ``anchor`` with them."""
+    alone = strings.where("not repeats")
+    return alone.unionByName(strings.where("repeats and speaks").join(alone.select("anchor").distinct(), "anchor", "left_semi"))
+
+
+def _with_tied_anchor(strings: DataFrame) -> DataFrame:
+    """The strings whose ``anchor`` another one has too."""
+
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, place, anchor = (column.to_numpy() for column in batch.columns)
+            yield _named(anchor.view(np.uint64), np.zeros(len(anchor), np.uint64), docs, place, anchor)
+
+    return _compared(strings.select("doc_id", "place", "anchor").mapInArrow(anchors, _NAMES), keys=("name",))
+
+
 def _cut(suspects: DataFrame, copy_bytes: int) -> DataFrame:
     """What is left of each suspect document without its copied bytes."""
 
@@ -207,16 +227,16 @@ def _cut(suspects: DataFrame, copy_bytes: int) -> DataFrame:
             rows = []
             for row in range(batch.num_rows):
                 text = data[offsets[row] : offsets[row + 1]]
-                around, single = _places(batch.column(2), row), _places(batch.column(3), row)
-                starts = np.concatenate([around - PERIOD + 1, single])
-                copied = _marked(len(text), starts, np.concatenate([around, single]) + copy_bytes)
+                around, runs, single = (_places(batch.column(k), row) for k in (2, 3, 4))
+                starts = np.concatenate([around - PERIOD + 1, runs, single])
+                copied = _marked(len(text), starts, np.concatenate([around, runs + RUN - 1, single]) + copy_bytes)
                 kept = text[~copied].tobytes()
                 rows.append((len(text), len(text) - len(kept), len(_ranges(copied)[0]), kept, hashlib.sha256(kept).hexdigest()))
             kinds = pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string()
             columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_sha256"])
 
-    return suspects.select("doc_id", "text", "found", "singles").mapInArrow(
+    return suspects.select("doc_id", "text", "found", "runs", "singles").mapInArrow(
         cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, kept_sha256 string"
     )
 
@@ -233,7 +253,7 @@ def remove_copies(docs: DataFrame, copy_bytes: int = COPY_BYTES, id_col: str = "
     8-byte numbers for each of its bytes, so the longest one must fit a task that way.
     """
     plain = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    named = _compared(cover_suffixes(plain.where("doc_id is not null"), copy_bytes))
+    named = _compared(cover_suffixes(plain.where("doc_id is not null"), copy_bytes), keys=("name",))
     tables = ScratchTables(docs.sparkSession)
     places = tables.write(_by_document(named, "places"), "copied-places")
     # Each text moves once, to meet its suspect places.
@@ -249,16 +269,15 @@ def remove_copies(docs: DataFrame, copy_bytes: int = COPY_BYTES, id_col: str = "
     )
     suspects = suspects.where("places is not null")
     around = tables.write(_compared(_strings(suspects, copy_bytes, "around"), copies_only=False), "copied-surroundings")
-    # What repeats with all its surroundings is done.  Elsewhere single strings decide; of equal
-    # surroundings one is enough to compare with, and only where something is undecided.
-    undecided = around.where("not repeats")
-    asked = around.where("repeats and speaks").join(undecided.select("anchor").distinct(), "anchor", "left_semi")
-    undecided = _by_document(undecided.unionByName(asked), "places")
-    found = _by_document(around.where("repeats"), "found").join(undecided, "doc_id", "full")
+    # What repeats with all its surroundings is done.  Elsewhere shorter runs of starts decide, and then single
+    # strings; of equal ones, one is enough to compare with, and only where something is undecided.
+    found = _by_document(around.where("repeats"), "found").join(_by_document(_undecided(around), "places"), "doc_id", "full")
     suspects = tables.write(suspects.drop("places").join(found, "doc_id", "left"), "texts-with-surroundings")
     tables.drop("copied-surroundings")
-    cores = _compared(_strings(suspects, copy_bytes, "core"))
-    suspects = tables.write(suspects.drop("places").join(_by_document(cores, "places"), "doc_id", "left"), "texts-with-cores")
+    runs = tables.write(_compared(_strings(suspects, copy_bytes, "run"), copies_only=False), "copied-runs")
+    found = _by_document(runs.where("repeats"), "runs").join(_by_document(_with_tied_anchor(_undecided(runs)), "places"), "doc_id", "full")
+    suspects = tables.write(suspects.drop("places").join(found, "doc_id", "left"), "texts-with-runs")
+    tables.drop("copied-runs")
     tables.drop("texts-with-surroundings")
     # Single strings are the most rows by far; taking them in turns bounds what is on disk at a time.
     turns = [

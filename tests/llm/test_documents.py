@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -27,27 +28,46 @@ def test_cover_reaches_every_distance():
     assert {(a - b) % suffixes.PERIOD for a in suffixes.COVER for b in suffixes.COVER} == set(range(suffixes.PERIOD))
 
 
-def test_copies_are_removed(docs, texts):
-    size = 400
+def without_copies(texts, size=400):
+    """By trying every string: what is left of each text, and how much went in how many pieces."""
     plain = {i: (t or "").encode() for i, t in texts}
-    seen = Counter(t[k : k + size] for t in plain.values() for k in range(len(t) - size + 1))
+    seen = Counter(hash(t[k : k + size]) for t in plain.values() for k in range(len(t) - size + 1))
     expected = {}
     for i, t in plain.items():
         gone = np.zeros(len(t) + 1, bool)
         for k in range(len(t) - size + 1):
-            if seen[t[k : k + size]] > 1:
+            if seen[hash(t[k : k + size])] > 1:
                 gone[k : k + size] = True
         kept = bytes(b for b, g in zip(t, gone, strict=False) if not g)
         runs = int(np.count_nonzero(np.diff(gone.astype(int), prepend=0) == 1))
         expected[i] = (len(t), len(t) - len(kept), runs, kept, hashlib.sha256(kept).hexdigest())
+    return expected
+
+
+def test_copies_are_removed(docs, texts):
+    found = {i: (*row[:3], bytes(row[3]), row[4]) for i, row in by_id(suffixes.remove_copies(docs)).items()}
+    assert found == without_copies(texts)
+
+
+def test_copies_of_every_length_and_place_are_removed(spark):
+    """Made-up texts around passages of 380 to 1,500 bytes, some of them periodic, at starts, ends and in between."""
+    rng = random.Random(11)
+    letters = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passages = [letters(rng.choice([*range(380, 420), *range(420, 1500, 60)])) for _ in range(60)] + ["abc" * 200, "x" * 450, letters(90) * 7]
+    texts = []
+    for i in range(400):
+        parts = [rng.choice(passages) if rng.random() < 0.6 else letters(rng.randint(0, 900)) for _ in range(rng.randint(1, 4))]
+        whole = "".join(parts)
+        texts.append((i, whole[rng.randint(0, 30) :] if rng.random() < 0.8 or i < 9 else texts[rng.randrange(9)][1]))
+    docs = spark.createDataFrame(texts, "doc_id bigint, text string").repartition(5)
     found = {i: (*row[:3], bytes(row[3]), row[4]) for i, row in by_id(suffixes.remove_copies(docs)).items()}
-    assert found == expected
+    assert found == without_copies(texts)
 
 
 @pytest.mark.parametrize("batch_rows", [1, 3, 10_000])
 def test_sorted_neighbours_are_compared_across_batches(spark, batch_rows):
     names = [5, -7, 5, 2**62, 9, 5, -7, 1, -(2**63), 2**63 - 1, 2**63 - 1]
-    rows = [(name, 0, False, k, k, 0) for k, name in enumerate(names)] + [(9, 1, False, 90, 90, 0), (77, 0, True, 91, 91, 0)]
+    rows = [(name, 0, 0, k, k, 0) for k, name in enumerate(names)] + [(9, 1, 0, 90, 90, 0), (77, 0, 2, 91, 91, 0)]
     strings = spark.createDataFrame(rows, suffixes._NAMES).repartition(3)
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(setting)
