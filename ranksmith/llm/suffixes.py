@@ -67,9 +67,10 @@ def _named(names: np.ndarray, second: np.ndarray, docs: np.ndarray, place: np.nd
 def _compared(rows: DataFrame, copies_only: bool = True, keys: tuple[str, ...] = ("name", "second_name")) -> DataFrame:
     """Sort the strings of the whole corpus by name and compare each with its neighbours.
 
-    Adds ``repeats`` (a neighbour has the same name) and ``speaks`` (first of its name),
-    and leaves out rows without a copy if ``copies_only``.  Names are spread evenly, so
-    equal slices of their values are the ranges of the sort; no sample has to find them.
+    Gives doc_id and place of those with a copy; or, without ``copies_only``, of all, with
+    ``anchor``, ``repeats`` (a neighbour has the same name) and ``speaks`` (first of its name).
+    Names are spread evenly, so equal slices of their values are the ranges of the sort,
+    and no sample has to find them.
     A single key sorts faster, and is enough where a false tie is found out later.
     """
     ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -78,9 +79,10 @@ def _compared(rows: DataFrame, copies_only: bool = True, keys: tuple[str, ...] =
     def judged(batch: pa.RecordBatch, as_previous: np.ndarray, as_next: np.ndarray) -> pa.RecordBatch:
         seen = batch.column("seen").to_numpy()
         repeats, speaks = (seen > 0) | as_previous | as_next, (seen < 2) & ~as_previous
+        if copies_only:
+            return batch.select(["doc_id", "place"]).filter(pa.array(repeats))
         columns = [batch.column(name) for name in ("doc_id", "place", "anchor")]
-        rows = pa.RecordBatch.from_arrays([*columns, pa.array(repeats), pa.array(speaks)], ["doc_id", "place", "anchor", "repeats", "speaks"])
-        return rows.filter(pa.array(repeats)) if copies_only else rows
+        return pa.RecordBatch.from_arrays([*columns, pa.array(repeats), pa.array(speaks)], ["doc_id", "place", "anchor", "repeats", "speaks"])
 
     def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, last_as_previous = None, np.zeros(1, bool)  # a batch's last row waits for the first of the next one
@@ -96,8 +98,9 @@ def _compared(rows: DataFrame, copies_only: bool = True, keys: tuple[str, ...] =
         if last:
             yield judged(last, last_as_previous, np.zeros(1, bool))
 
-    ordered = rows.repartitionById(ranges, slice_of_names).sortWithinPartitions(*keys)
-    return ordered.mapInArrow(neighbours, "doc_id bigint, place bigint, anchor bigint, repeats boolean, speaks boolean")
+    needed = [*keys, "seen", "doc_id", "place", *([] if copies_only else ["anchor"])]
+    ordered = rows.select(needed).repartitionById(ranges, slice_of_names).sortWithinPartitions(*keys)
+    return ordered.mapInArrow(neighbours, "doc_id bigint, place bigint" + ("" if copies_only else ", anchor bigint, repeats boolean, speaks boolean"))
 
 
 def _by_document(rows: DataFrame, name: str) -> DataFrame:
