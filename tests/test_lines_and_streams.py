@@ -5,10 +5,12 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from ranksmith.plans import lines as plans
 from ranksmith.sources import files
+from ranksmith.sources.filesystem import Files
 from ranksmith.streaming import words
 from tests.helpers import duck_rows, spark_rows
 
@@ -119,6 +121,34 @@ def test_file_lines_to_table_reads_each_file_once(spark, scratch):
     assert again.count() == 4
 
 
+def test_files_dealt_over_folders_keep_their_numbers(spark, scratch):
+    src, out = scratch("src"), scratch("out")
+    os.makedirs(src)
+    # Made-up files 0 to 4 in order of arrival, dealt in turn over two folders.
+    texts = ["a\n", "b b\n", "c\n", "d\n", "e a\n"]
+    folders = [os.path.join(src, str(i)) for i in range(2)]
+    for i, folder in enumerate(folders):
+        _stage(folder, texts[i::2])
+    words.run_until_batches(spark, folders, out, out + "-ck", 1)
+    words.run_word_count(spark, folders, out, out + "-ck")
+    got = sorted(tuple(r) for r in words.read_counts(spark, out).select("batch_id", "word", "count").collect())
+    assert got == [(0, "a", 1), (1, "b", 2), (2, "c", 1), (3, "d", 1), (4, "a", 1), (4, "e", 1)]
+
+    for _ in range(2):
+        table = words.file_lines_to_table(spark, folders, out + "-lines", out + "-lines-ck")
+        assert sorted(r.value for r in table.collect()) == ["a", "b b", "c", "d", "e a"]
+
+
+def test_renaming_many_files_keeps_existing_ones(spark, scratch):
+    folder = scratch("names")
+    _stage(folder, [str(i) for i in range(5)])
+    target = Files(spark, folder)
+    target.rename_all({f"f00{i}.txt": f"{i}.txt" for i in range(4)})
+    assert target.names() == ["0.txt", "1.txt", "2.txt", "3.txt", "f004.txt"]
+    with pytest.raises(FileExistsError):
+        target.rename_all({"f004.txt": "0.txt"})
+
+
 def test_relational_helpers(spark):
     from ranksmith.operators import relational
 
