@@ -110,6 +110,18 @@ def test_file_numbers_survive_batches_of_several_files(spark, scratch):
     assert read() == expected
 
 
+def test_batches_share_one_word_expression(spark, scratch, monkeypatch):
+    built = []
+    split = words.split_literal
+    monkeypatch.setattr(words, "split_literal", lambda *args: built.append(args) or split(*args))
+    src, out = scratch("src"), scratch("out")
+    _stage(src, ["a\n", "b  b \n", "\n"])
+    words.run_word_count(spark, src, out, out + "-ck")
+    got = sorted(tuple(r) for r in words.read_counts(spark, out).select("batch_id", "word", "count").collect())
+    assert got == [(0, "a", 1), (1, "", 1), (1, "b", 2), (2, "", 1)]
+    assert len(built) == 1
+
+
 def test_file_lines_to_table_reads_each_file_once(spark, scratch):
     src, out = scratch("src"), scratch("lines")
     _stage(src, ["x\ny\n", "\n", "z\n"])
