@@ -22,8 +22,8 @@ from ranksmith.llm.rolling import Windows, byte_values, mixed
 from ranksmith.llm.word_index import WordIndex
 from ranksmith.session import load_table
 
-#: Bytes of text that share one index.
-SHARD_BYTES = 16 << 20
+#: Bytes of text that share one index, which takes a worker about 25 times as much memory.
+SHARD_BYTES = 4 << 20
 #: Size of the filter between lengths, as a power of two; more bits let fewer rare phrases through.
 FILTER_BITS = 26
 #: Scores are in millionths, doubled so that two words that never occur apart reach the full million.
@@ -156,10 +156,11 @@ def _phrase_counter(length: int, known) -> Callable[[Iterator[pa.RecordBatch]],
             sizes = np.diff(utf8(batch.column("text"))[0])
             for first, last in row_slices(sizes, SHARD_BYTES):
                 found = []
-                for _, seeds, offsets, data in _slices(batch.slice(first, last - first), 2 << 20):
+                for _, seeds, offsets, data in _slices(batch.slice(first, last - first), 1 << 19):
                     words = _Words(offsets, data, seeds)
                     found.append(_promising(words.keys, words.first, length, known.value))
                 keys, starts = (np.concatenate(part) for part in zip(*found))
+                del found
                 if not len(keys):
                     continue
                 vocabulary, ids = np.unique(keys, return_inverse=True)
