@@ -64,6 +64,16 @@ def test_grid_and_unrated(spark):
     assert got == [(1, 20), (2, 10), (3, 20)]
 
 
+@pytest.mark.parametrize("pairs_of,expected", [(ops.unrated_pairs, 1500 * 1499)])
+def test_pairs_take_little_room_when_written(spark, scratch, pairs_of, expected):
+    ids = spark.range(1500, numPartitions=1).select(F.hash("id").alias("user_id"), F.hash(F.col("id") + 9000).alias("item_id"))
+    folder = scratch("pairs")
+    pairs_of(ids).write.option("compression", "snappy").parquet(folder)
+    assert spark.read.parquet(folder).distinct().count() == expected
+    # An item number alone takes 11 bits if its repeats are not used.
+    assert sum(map(os.path.getsize, glob.glob(f"{folder}/*.parquet"))) < 0.5 * expected
+
+
 def test_holdout_rules(spark):
     # user 1 has 5 ratings, user 2 has 1, user 3 has 3.
     triples = [(1, 1), (2, 1), (1, 2), (3, 1), (1, 3), (3, 2), (1, 4), (3, 3), (1, 5)]
