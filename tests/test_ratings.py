@@ -64,7 +64,7 @@ def test_grid_and_unrated(spark):
     assert got == [(1, 20), (2, 10), (3, 20)]
 
 
-@pytest.mark.parametrize("pairs_of,expected", [(ops.unrated_pairs, 1500 * 1499)])
+@pytest.mark.parametrize("pairs_of,expected", [(ops.unrated_pairs, 1500 * 1499), (ops.user_item_grid, 1500 * 1500)])
 def test_pairs_take_little_room_when_written(spark, scratch, pairs_of, expected):
     ids = spark.range(1500, numPartitions=1).select(F.hash("id").alias("user_id"), F.hash(F.col("id") + 9000).alias("item_id"))
     folder = scratch("pairs")
