@@ -9,6 +9,7 @@ they differ, and are dropped when that exceeds the allowed number.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
@@ -29,15 +30,12 @@ SEED = 42
 _FRONT = 1 << 18
 
 
-def _shingle_hashes(text: bytes, size: int) -> list[int]:
+def _shingle_hashes(text: bytes, size: int) -> list[bytes]:
+    """The xxHash64 of each run of ``size`` words, or of the whole text if it has fewer."""
     words = text.lower().split()  # of bytes: ASCII letters and ASCII white space only
-    if not words:
-        return []
-    joined = b" ".join(words)
-    ends = (np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1) - 1).tolist()
-    starts = [0, *(end + 1 for end in ends[:-1])]
-    digest = xxhash.xxh64_intdigest
-    return [digest(joined[start:end], SEED) for start, end in zip(starts, ends[min(size, len(words)) - 1 :], strict=False)]
+    size = min(size, len(words))
+    shingles = zip(*[words[k : len(words) - size + k + 1] for k in range(size)], strict=True)
+    return list(map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(SEED)))
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -50,14 +48,11 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             for first, last in row_slices(np.diff(offsets)):
                 hashes = [_shingle_hashes(data[offsets[r] : offsets[r + 1]].tobytes(), shingle_words) for r in range(first, last)]
                 counts = np.array([len(one) for one in hashes])
-                some = np.flatnonzero(counts)
-                if len(some):
-                    every = np.array([h for one in hashes for h in one], "<u8")
-                    bits = np.unpackbits(every.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-                    starts = (np.cumsum(counts) - counts)[some]
-                    votes = np.add.reduceat(bits, starts, axis=0, dtype=np.int64)
-                    won = 2 * votes > counts[some][:, None]
-                    found[first + some] = np.packbits(won, axis=1, bitorder="little").view("<u8").ravel()
+                every = np.frombuffer(b"".join(chain.from_iterable(hashes)), np.uint8).reshape(-1, 8)
+                texts = np.split(np.unpackbits(every, axis=1), np.cumsum(counts)[:-1])
+                votes = np.array([bits.sum(axis=0, dtype=np.int64) for bits in texts])
+                won = 2 * votes > counts[:, None]
+                found[first:last] = np.packbits(won, axis=1).view(">u8").ravel()
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fingerprint"])
 
     return docs.mapInArrow(vote, "doc_id bigint, fingerprint bigint")

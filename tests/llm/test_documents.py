@@ -136,6 +136,14 @@ def test_near_duplicates(docs, texts, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_fingerprints_of_odd_rows(spark):
+    """Null and repeated ids, texts without words and with fewer than a shingle, and white space that does not separate words."""
+    texts = [None, "", " \t\n", "one", "Two  WORDS", "a b\x0bc\x0cd\re", "a\xa0b \x1c c\u2003d É é", "word " * 3000]
+    rows = [(i, t) for t in texts for i in (None, 1, 1)]
+    found = simhash.fingerprints(spark.createDataFrame(rows, "id bigint, text string").coalesce(1)).collect()
+    assert [(r["doc_id"], r["fingerprint"] % 2**64) for r in found] == [(i, fingerprint(t or "")) for i, t in rows]
+
+
 def test_one_document_of_each_near_group_stays(spark, texts, no_docs):
     a, b, c = texts[6][1], texts[7][1], texts[8][1]
     assert (fingerprint(a) ^ fingerprint(b)).bit_count() > 4
