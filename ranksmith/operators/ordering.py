holdout_split_files: sort each rating once and leave it in place until then

Symptom: On 16 MB of rating lines the job wrote 123 MB of shuffle data and read 241 MB.
Evidence: All ratings were shuffled to be joined with the ids of the test rows (39 MB, read again for each split), then copied to both splits, and the copies were shuffled again to be sorted (77 MB).
Fix: Ratings are parsed once. The test ids, at most as many as the cap of each split, are sent to them; caps above 500,000 leave the join to the planner. Ratings are then sorted once and copied to their files afterwards. Each file now has a part for each range, as the k-fold files do. per_user_holdout uses the same join. Results are the same, also for repeated and missing line ids.
Effect: at 1 GB of input CPU 792 -> 637 s, shuffle 1.22 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.84 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2656 -> 1929 s, shuffle 7.42 -> 2.60 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 5.10 GB, longest task 30 -> 33 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 767 -> 577 s, shuffle 1.22 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.84 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -72,6 +72,30 @@ def with_row_index(
     return indexed, total
 
 
+def with_group_index(
+    df: DataFrame, group_col: str, groups: Column, order_by: Sequence[str | Column], columns: Sequence[str], idx_col: str = "idx"
+) -> DataFrame:
+    """Copy each row to the groups that its array ``groups`` names, and index it in each of them.
+
+    Returns ``group_col``, ``columns`` and a gap-free 0-based index in ``order_by``
+    order, which must be a total order.  There must be few groups.  Rows are moved
+    once, before they are copied, and each range keeps the order of its groups.
+    """
+    ranges = df.repartitionByRange(_buckets(df, None), *order_by)
+    copies = ranges.select("*", F.explode(groups).alias(group_col)).sortWithinPartitions(group_col, *order_by)
+    copies = materialize(
+        copies.select(group_col, *columns, F.spark_partition_id().alias(_BUCKET), F.monotonically_increasing_id().alias(_MID))
+    )
+    sizes = copies.groupBy(_BUCKET, group_col).agg(F.count(F.lit(1)).alias("_rs_n"), F.min(_MID).alias("_rs_first"))
+    earlier = Window.partitionBy(group_col).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("_rs_n").over(earlier), F.lit(0)) - F.col("_rs_first")
+    # One row per range and group, as above.
+    starts = materialize(sizes.select(_BUCKET, group_col, start.alias("_rs_start")))
+    return copies.join(F.broadcast(starts), [_BUCKET, group_col]).select(
+        group_col, *columns, (F.col("_rs_start") + F.col(_MID)).alias(idx_col)
+    )
+
+
 def with_earlier_counts(df: DataFrame, order_by: Sequence[str | Column], conditions: dict[str, Column]) -> DataFrame:
     """For each condition, add the number of earlier rows in ``order_by`` order that meet it.
 

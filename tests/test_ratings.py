@@ -6,6 +6,7 @@ import glob
 import os
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from ranksmith.operators import ratings as ops
@@ -86,6 +87,52 @@ def test_holdout_rules(spark):
     assert ops.per_user_holdout(r, 2, 3, 3).count() == len(triples)
 
 
+@pytest.mark.parametrize("max_test", [0, 5])
+def test_holdout_of_repeated_and_missing_ids(spark, max_test):
+    ids = [None, 0, 1, 1, 2, 2, 3, 4, 4, 5, 6, 7, None, 8, 8]
+    rows = [(i, k % 2 if i != 4 else 1, k // 4, f"{k // 2}") for k, i in enumerate(ids)]
+    r = spark.createDataFrame(rows, "line_id bigint, user_id int, item_id int, line string").repartition(3)
+
+    def split(start, stop):
+        """Each rating once for every test row with its id, or else as base; missing ids come first and match nothing."""
+        place = lambda i: -1 if i is None else i
+        chosen = [i for user in (0, 1) for i in sorted(place(row[0]) for row in rows if row[1] == user)[start - 1 : stop]]
+        chosen = sorted(chosen)[: max_test or None]
+        return [(row, name) for row in rows for name in ["test"] * (row[0] is not None and chosen.count(row[0])) or ["base"]]
+
+    found = ops.per_user_holdout(r, 2, 4, max_test).collect()
+    assert sorted(map(repr, found)) == sorted(repr(Row(**dict(zip(r.columns, row, strict=True)), split=name)) for row, name in split(2, 4))
+    files = {}
+    for name, bounds in {"a": (1, 2), "b": (3, 5)}.items():
+        for row, part in split(*bounds):
+            files.setdefault(f"{name}.{part}", []).append(row[1:])
+    expected = [(file, pos, *row) for file, own in files.items() for pos, row in enumerate(sorted(own))]
+    assert sorted(map(tuple, ops.holdout_files(r, (("a", 1, 2, max_test), ("b", 3, 5, max_test))).collect())) == sorted(expected)
+
+
+def test_capped_holdout_leaves_ratings_in_place(spark):
+    """The few ids of the test rows go to the ratings, however small the planner's own limit for that is."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        marked = ops.per_user_holdout(_ratings(spark, [(k % 3, k) for k in range(30)]), 1, 2, 100)
+        marked.collect()
+        plan = marked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_holdout_files_sort_each_rating_once(spark, monkeypatch):
+    """Ratings are copied to their files after they were dealt to ranges, not before."""
+    dealt, frame = [], type(spark.range(1))
+    deal = frame.repartitionByRange
+    monkeypatch.setattr(frame, "repartitionByRange", lambda df, *by: dealt.append(df) or deal(df, *by))
+    files = ops.holdout_files(_ratings(spark, [(k % 3, k) for k in range(90)]))
+    assert files.count() == 180
+    assert [df.count() for df in dealt if "line" in df.columns] == [90]
+
+
 def test_kfold_contiguous_and_balanced(spark):
     r = _ratings(spark, [(i, i) for i in range(11)])
     folds = dict(ops.kfold(r, 5).select("line_id", "fold").collect())
